@@ -149,7 +149,16 @@ def trigger_features(
         .unionByName(select(lines, "lines", none, zebra, none))
         .unionByName(select(polygons, "polygons", facility, none, dwelling))
     )
-    metric = G.transform_geom(F.col("geom"), rules.metric_srid, 3857)
+    return metric_features(feats, rules.metric_srid)
+
+
+def metric_features(feats: DataFrame, metric_srid: int = 25832) -> DataFrame:
+    """Shape selected features for the proximity join.
+
+    ``feats`` has trig_layer, trig_fid, trig_osm_id, type, radius, rules and a
+    web-Mercator ``geom``; polygons (layer 'polygons') count their interior.
+    """
+    metric = G.transform_geom(F.col("geom"), metric_srid, 3857)
     feats = feats.withColumn("mgeom", metric)
     feats = feats.withColumn("_b", G.bbox(F.col("mgeom")))
     return feats.select(
@@ -168,6 +177,26 @@ def trigger_features(
     )
 
 
+def select_features(frames: list[tuple[str, DataFrame]], cond: Column, type_label: str, radius: float, rule: str) -> DataFrame:
+    """Features of several layers matching ``cond``, shaped for the join."""
+    parts = [
+        df.filter(cond).select(
+            F.lit(layer).alias("trig_layer"),
+            F.col("fid").alias("trig_fid"),
+            F.col("osm_id").alias("trig_osm_id"),
+            F.lit(type_label).alias("type"),
+            F.lit(float(radius)).alias("radius"),
+            F.lit(rule).alias("rules"),
+            "geom",
+        )
+        for layer, df in frames
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return metric_features(out)
+
+
 def _feature_program(r: Column) -> Column:
     """Per feature edge: capsule interval, distance and crossing on the road
     edge (columns x1..y2 against the feature's ``tedges``)."""
@@ -289,8 +318,9 @@ def pair_distances(rows: DataFrame) -> DataFrame:
 
 
 def lerp(a: str, b: str, t: Column) -> Column:
-    """Point at parameter t between columns a and b."""
-    return F.col(a) + (F.col(b) - F.col(a)) * t
+    """Point at parameter t between columns a and b; the end points are
+    returned exactly, so neighbouring sub-segments share vertices."""
+    return F.when(t <= 0, F.col(a)).when(t >= 1, F.col(b)).otherwise(F.col(a) + (F.col(b) - F.col(a)) * t)
 
 
 def part_segments(parts: DataFrame, edges: DataFrame, keys: list[str], fid_col: str = "road_fid") -> DataFrame:

@@ -32,6 +32,7 @@ from calmzone.functions.rules import DEFAULT_RULES, ZoningRules
 from calmzone.operators import grid
 from calmzone.operators.intervals import complement_in, interval_events, merge_intervals, sweep
 from calmzone.operators.proximity import part_segments
+from calmzone.session import materialize
 
 STRICT = 1e-6  # metres: "strictly inside" margin of a capsule
 
@@ -82,25 +83,45 @@ def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
     One full circle per distinct end point and radius, with vertices at
     fixed angles (so circles of neighbouring seeds coincide exactly), plus
     the two straight sides of every seed of positive length. Every edge lies
-    on or outside its own capsule. Returns ``bx1, by1, bx2, by2``.
+    on or outside its own capsule. Chords wholly inside a capsule of a seed
+    ending at the same centre are dropped here already: an equi-join on the
+    centre, which removes most chords at the inner vertices of a road
+    without a cell join. Returns ``bx1, by1, bx2, by2``.
     """
     n = 4 * quarter_segments
     step = 2.0 * math.pi / n
     scale = 1.0 / math.cos(step / 2.0)
-    ends = seeds.select(F.col("x1").alias("vx"), F.col("y1").alias("vy"), "reach").unionByName(
-        seeds.select(F.col("x2").alias("vx"), F.col("y2").alias("vy"), "reach")
-    ).distinct()
+    incident = seeds.select(
+        F.col("x1").alias("vx"), F.col("y1").alias("vy"), "x1", "y1", "x2", "y2", F.col("reach").alias("s_reach")
+    ).unionByName(
+        seeds.select(
+            F.col("x2").alias("vx"), F.col("y2").alias("vy"), "x1", "y1", "x2", "y2", F.col("reach").alias("s_reach")
+        )
+    )
+    ends = incident.select("vx", "vy", F.col("s_reach").alias("reach")).distinct()
     k = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     chords = ends.select("vx", "vy", "reach", k.alias("k"))
     rc = F.col("reach") * scale
     a0 = F.col("k") * step
     a1 = (F.col("k") + 1) * step
     chords = chords.select(
+        "vx",
+        "vy",
+        "reach",
+        "k",
         (F.col("vx") + rc * F.cos(a0)).alias("bx1"),
         (F.col("vy") + rc * F.sin(a0)).alias("by1"),
         (F.col("vx") + rc * F.cos(a1)).alias("bx2"),
         (F.col("vy") + rc * F.sin(a1)).alias("by2"),
     )
+    c = F.col
+    near = chords.join(incident, ["vx", "vy"])
+    covered = P.capsule_columns(
+        near, c("bx1"), c("by1"), c("bx2"), c("by2"), c("x1"), c("y1"), c("x2"), c("y2"),
+        c("s_reach") - STRICT, strict=True,
+    ).filter((F.col("t0") <= 0) & (F.col("t1") >= 1))
+    ckey = ["vx", "vy", "reach", "k"]
+    chords = chords.join(covered.select(*ckey), ckey, "left_anti").select("bx1", "by1", "bx2", "by2")
     length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
     long_seeds = seeds.filter(length > 0).select(
         "x1", "y1", "x2", "y2", "reach",
@@ -129,9 +150,9 @@ def union_boundary(seeds: DataFrame, rules: ZoningRules = DEFAULT_RULES, cell_si
     remaining segments ``bx1, by1, bx2, by2`` lie within a fraction of a
     metre outside the exact boundary (circumscribed outlines).
     """
-    outline = outline_edges(seeds, rules.quarter_segments)
     bkey = ["bx1", "by1", "bx2", "by2"]
-    outline = outline.select(*bkey, *_box("bx1", "by1", "bx2", "by2", "b_"))
+    outline = outline_edges(seeds, rules.quarter_segments)
+    outline = materialize(outline.select(*bkey, *_box("bx1", "by1", "bx2", "by2", "b_")))
     removers = seeds.select(
         F.col("x1").alias("rx1"),
         F.col("y1").alias("ry1"),
@@ -146,9 +167,15 @@ def union_boundary(seeds: DataFrame, rules: ZoningRules = DEFAULT_RULES, cell_si
         pairs, c("bx1"), c("by1"), c("bx2"), c("by2"), c("rx1"), c("ry1"), c("rx2"), c("ry2"),
         c("r_reach") - STRICT, strict=True,
     )
-    cut = cut.select(*bkey, "t0", "t1")
-    covered = merge_intervals(cut, bkey, "t0", "t1")
-    bounds = outline.select(*bkey).distinct().select(*bkey, F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+    cut = materialize(cut.select(*bkey, "t0", "t1"))
+    # most outline edges lie wholly inside one capsule: drop them first, so
+    # only the few partly covered edges go through the interval merge
+    full = (F.col("t0") <= 0) & (F.col("t1") >= 1)
+    dead = cut.filter(full).select(*bkey).distinct()
+    partial = cut.filter(~full).join(dead, bkey, "left_anti")
+    alive = outline.select(*bkey).join(dead, bkey, "left_anti")
+    covered = merge_intervals(partial, bkey, "t0", "t1")
+    bounds = alive.select(*bkey, F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
     gaps = complement_in(covered, bounds, bkey, "t0", "t1")
     dx = F.col("bx2") - F.col("bx1")
     dy = F.col("by2") - F.col("by1")
