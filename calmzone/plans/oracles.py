@@ -13,7 +13,7 @@ _LOW = (
 )
 
 ROAD_ELIGIBILITY_SQL = f"""
-with l as (select fid, highway, element_at(tags, 'maxspeed')[1] as ms from osm_lines)
+with l as (select fid, highway, tags['maxspeed'] as ms from osm_lines)
 select fid, highway, ms as maxspeed,
        coalesce(highway in ('residential', 'primary', 'secondary', 'tertiary'), false) as class_ok,
        {_LOW} as low_speed,
@@ -22,7 +22,7 @@ from l
 """
 
 MAXSPEED_VALUE_COUNTS_SQL = f"""
-with l as (select highway, element_at(tags, 'maxspeed')[1] as ms from osm_lines
+with l as (select highway, tags['maxspeed'] as ms from osm_lines
            where highway in ('residential', 'primary', 'secondary', 'tertiary'))
 select highway, ms as maxspeed, count(*) as n_roads, {_LOW} as low_speed
 from l group by highway, ms
