@@ -18,17 +18,16 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
+    pid, mid, cnt, first, off = "__ids_pid", "__ids_mid", "__ids_cnt", "__ids_first", "__ids_off"
+    ranged = ranged.withColumn(pid, F.spark_partition_id()).withColumn(mid, F.monotonically_increasing_id())
     ranged = materialize(ranged)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias(cnt), F.min(mid).alias(first))
     # one row per partition: a window over it is bounded by the partition count
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(id_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long"))
-    return out.drop("_pid", "_mid", "_off", "_first", "_n")
+    w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(pid, first, F.coalesce(F.sum(cnt).over(w), F.lit(0)).alias(off))
+    out = ranged.join(F.broadcast(offsets), pid)
+    out = out.withColumn(id_col, (F.col(off) + F.col(mid) - F.col(first) + 1).cast("long"))
+    return out.drop(pid, mid, off, first)
 
 
 def check_key(df: DataFrame, key: list[str]) -> DataFrame:
