@@ -51,3 +51,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def job_folder(spark: SparkSession, job: str, key: str) -> str:
+    """A folder for a job's outputs and progress, under the shared
+    checkpoint folder the session names (or its warehouse folder).
+
+    The same job on the same input always gets the same folder, so a second
+    run resumes the first.
+    """
+    import hashlib
+
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{root.rstrip('/')}/calmzone-{job}-{tag}"
