@@ -26,7 +26,7 @@ def entity_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFra
     for kind, table in STREAMS:
         s = (
             spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
+            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", max_files)
             .parquet(base)
         )
