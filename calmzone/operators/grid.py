@@ -90,3 +90,41 @@ def box_join(
         left_prefix, right_prefix, size, widen_right
     )
     return joined.filter(cond).drop("cx", "cy")
+
+
+def cut_at_cells(x1: Column, y1: Column, x2: Column, y2: Column, size: float) -> Column:
+    """A segment cut at the grid lines of cells of ``size``.
+
+    Returns array<struct(cx, cy, x1, y1, x2, y2)>, one sub-segment per cell
+    the segment passes through (a cell is chosen by the sub-segment's middle);
+    a segment of zero length gives one degenerate sub-segment.
+    """
+
+    def crossings(a: Column, b: Column) -> Column:
+        lo = F.least(a, b)
+        hi = F.greatest(a, b)
+        k0 = F.ceil(lo / size).cast("long")
+        k1 = F.floor(hi / size).cast("long")
+        ks = F.when((b != a) & (k0 <= k1), F.sequence(k0, k1)).otherwise(F.array().cast("array<long>"))
+        return F.transform(ks, lambda k: (k * size - a) / (b - a))
+
+    ts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), crossings(x1, x2), crossings(y1, y2))))
+    ts = F.filter(ts, lambda t: (t >= 0) & (t <= 1))
+    n = F.size(ts)
+    dx = x2 - x1
+    dy = y2 - y1
+
+    def piece(a: Column, b: Column) -> Column:
+        mid = (a + b) / 2
+        return F.struct(
+            F.floor((x1 + dx * mid) / size).cast("long").alias("cx"),
+            F.floor((y1 + dy * mid) / size).cast("long").alias("cy"),
+            F.when(a <= 0, x1).otherwise(x1 + dx * a).alias("x1"),
+            F.when(a <= 0, y1).otherwise(y1 + dy * a).alias("y1"),
+            F.when(b >= 1, x2).otherwise(x1 + dx * b).alias("x2"),
+            F.when(b >= 1, y2).otherwise(y1 + dy * b).alias("y2"),
+        )
+
+    return F.when(n >= 2, F.zip_with(F.slice(ts, 1, n - 1), F.slice(ts, 2, n - 1), piece)).otherwise(
+        F.array(piece(F.lit(0.0), F.lit(0.0)))
+    )

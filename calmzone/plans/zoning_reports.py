@@ -15,7 +15,7 @@ from calmzone.functions import geometry as G
 from calmzone.functions import planar as P
 from calmzone.functions import rules as R
 from calmzone.functions.timeutil import utc_date
-from calmzone.operators import grid, proximity
+from calmzone.operators import clusters, grid, proximity
 from calmzone.operators.intervals import merge_intervals
 from calmzone.operators.proximity import PAIR_KEY
 from calmzone.plans.layer_reports import valid_windows, window_join
@@ -52,6 +52,38 @@ def road_pieces(spark: SparkSession, base: str) -> DataFrame:
     return road_pieces_of(run_for(spark, base))
 
 
+def zone_clusters_of(run: ZoningRun, link: float | None = None) -> DataFrame:
+    """Clusters of pieces whose zones touch (pieces within twice the zone
+    radius), one row per cluster with its smallest member key."""
+    link = link if link is not None else 2.0 * run.rules.zone_grow
+    segs = run.piece_segments.select(
+        *PAIR_KEY, F.col("sx1").alias("x1"), F.col("sy1").alias("y1"), F.col("sx2").alias("x2"), F.col("sy2").alias("y2")
+    )
+    union = run.seeds.filter(F.col("src") == "piece").select("x1", "y1", "x2", "y2")
+    labels = clusters.piece_clusters(segs, union, PAIR_KEY, link)
+    pieces = road_pieces_of(run).join(labels, PAIR_KEY)
+    out = pieces.groupBy("cluster").agg(
+        F.min(F.struct(*PAIR_KEY)).alias("first"),
+        F.count(F.lit(1)).alias("n_pieces"),
+        F.countDistinct("road_fid").alias("n_roads"),
+        F.sum("piece_m").alias("piece_m"),
+    )
+    return out.select(
+        F.col("first.road_fid").alias("first_road_fid"),
+        F.col("first.trig_layer").alias("first_trig_layer"),
+        F.col("first.trig_fid").alias("first_trig_fid"),
+        F.col("first.type").alias("first_type"),
+        "n_pieces",
+        "n_roads",
+        "piece_m",
+    )
+
+
+def zone_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Separate zone areas before gap closing: clusters of road pieces."""
+    return zone_clusters_of(run_for(spark, base))
+
+
 def near_trigger_flags_of(run: ZoningRun) -> DataFrame:
     counts = run.pairs.groupBy(F.col("road_fid").alias("fid")).agg(
         F.sum(F.when(F.col("type") == R.SOCIAL, 1).otherwise(0)).cast("long").alias("n_social"),
