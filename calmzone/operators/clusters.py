@@ -113,12 +113,11 @@ def piece_clusters(
     seg_pairs = P.distance_columns(seg_pairs, c("ax1"), c("ay1"), c("ax2"), c("ay2"), c("bx1"), c("by1"), c("bx2"), c("by2"), "d")
     far = seg_pairs.filter(F.col("d") <= link).select("cx", "cy", "ncx", "ncy").distinct()
     far = far.select(_cell().alias("src"), F.struct(F.col("ncx").alias("cx"), F.col("ncy").alias("cy")).alias("dst"))
-    # a piece joins all its cells; every cell is also its own node
+    # a piece joins all its cells; every cell is a node even without links
     piece_cells = members.select(*keys, _cell().alias("cell")).distinct()
     first = piece_cells.groupBy(*keys).agg(F.min("cell").alias("first"))
     star = piece_cells.join(first, keys).select(F.col("cell").alias("src"), F.col("first").alias("dst"))
-    loops = cells.select(_cell().alias("src"), _cell().alias("dst"))
-    graph = near.unionByName(far).unionByName(star).unionByName(loops)
-    comp = connected_components(graph)
+    graph = near.unionByName(far).unionByName(star)
+    comp = connected_components(graph, nodes=cells.select(_cell().alias("node")))
     labelled = piece_cells.join(comp.withColumnRenamed("node", "cell"), "cell")
     return labelled.groupBy(*keys).agg(F.min("component").alias("cluster"))

@@ -55,21 +55,32 @@ def _signature(edges: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"])
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
-    """``node, component`` for every node that appears in an edge.
-
-    ``edges`` holds undirected links ``src - dst`` (self loops allowed, so
-    an isolated node can be given as a loop). The component is the smallest
-    node id of its connected part. Each round's edge list is materialized
+def connected_components(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    nodes: DataFrame | None = None,
+    max_rounds: int = 200,
+) -> DataFrame:
+    """``node, component`` for every node of an edge or of ``nodes``.
+
+    ``edges`` holds undirected links ``src - dst`` (self loops allowed);
+    ``nodes`` (a ``node`` column) adds nodes that may have no link. The
+    component is the smallest node id of its connected part. Each round's edge list is materialized
     (reliable checkpoint when the session names a checkpoint folder), so
     lineage stays one round deep.
     """
-    raw = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    nodes = raw.select(F.col("u").alias("node")).unionByName(raw.select(F.col("v").alias("node"))).distinct()
+    # written once as given: inputs built from unions of many branches are
+    # planned on their own, before the rounds filter and regroup them
+    raw = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    ends = raw.select(F.col("u").alias("node")).unionByName(raw.select(F.col("v").alias("node")))
+    if nodes is not None:
+        ends = ends.unionByName(nodes.select("node"))
+    nodes = ends.distinct()
     current = materialize(_oriented(raw))
     previous = _signature(current)
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(current))))
+        nxt = materialize(_small_star(_large_star(current)))
         sig = _signature(nxt)
         current.unpersist()
         current = nxt

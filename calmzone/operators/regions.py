@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from calmzone.functions import planar as P
 from calmzone.functions.rules import DEFAULT_RULES, ZoningRules
 from calmzone.operators import grid
+from calmzone.operators.components import connected_components
 from calmzone.operators.intervals import complement_in, interval_events, merge_intervals, sweep
 from calmzone.operators.proximity import part_segments
 from calmzone.session import materialize
@@ -128,16 +129,20 @@ def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
         (-(F.col("y2") - F.col("y1")) / length).alias("nx"),
         ((F.col("x2") - F.col("x1")) / length).alias("ny"),
     )
+    # every outline edge runs with its capsule on the left (circles counter-
+    # clockwise, the left side backwards), so the boundary of the union keeps
+    # the region on its left and its signed area sums to the union's area
     sides = []
     for sign in (1.0, -1.0):
         off_x = F.col("nx") * F.col("reach") * sign
         off_y = F.col("ny") * F.col("reach") * sign
+        a, b = ("2", "1") if sign > 0 else ("1", "2")
         sides.append(
             long_seeds.select(
-                (F.col("x1") + off_x).alias("bx1"),
-                (F.col("y1") + off_y).alias("by1"),
-                (F.col("x2") + off_x).alias("bx2"),
-                (F.col("y2") + off_y).alias("by2"),
+                (F.col("x" + a) + off_x).alias("bx1"),
+                (F.col("y" + a) + off_y).alias("by1"),
+                (F.col("x" + b) + off_x).alias("bx2"),
+                (F.col("y" + b) + off_y).alias("by2"),
             )
         )
     return chords.unionByName(sides[0]).unionByName(sides[1])
@@ -193,12 +198,15 @@ def clip_to_mask(
     boundary: DataFrame,
     rules: ZoningRules = DEFAULT_RULES,
     cell_size: float | None = None,
+    with_zones: bool = True,
 ) -> DataFrame:
     """Parts of road edges inside the closing mask, merged along each road.
 
     A road point is in the mask when it is within a zone (150 m of a piece),
     or inside the dilated union and farther than the closing radius from its
-    boundary. Returns ``fid, ms, me`` of parts with positive length.
+    boundary. With ``with_zones`` false only the second test applies (the
+    dilated union shrunk again, without the zones). Returns ``fid, ms, me``
+    of parts with positive length.
     """
     cell_size = cell_size or rules.cell_size
     e = edges.select("fid", "x1", "y1", "x2", "y2", "len", "m0", "e_xmin", "e_ymin", "e_xmax", "e_ymax")
@@ -240,7 +248,135 @@ def clip_to_mask(
         .unionByName(interval_events(to_m(z_rows), ["fid"], "z", counters))
         .unionByName(interval_events(to_m(b_rows), ["fid"], "b", counters))
     )
-    keep = ((F.col("d") > 0) & (F.col("b") <= 0)) | (F.col("z") > 0)
+    keep = (F.col("d") > 0) & (F.col("b") <= 0)
+    if with_zones:
+        keep = keep | (F.col("z") > 0)
     stretches = sweep(events, ["fid"], keep, counters)
     parts = merge_intervals(stretches, ["fid"])
     return parts.filter(F.col("me") - F.col("ms") > 1e-9)
+
+
+def _scan_id(i: Column, cy: Column) -> Column:
+    return i * F.lit(1 << 32) + (cy + F.lit(1 << 31))
+
+
+def scan_segments(seeds: DataFrame, spacing: float = 10.0, cell: float = 200.0) -> DataFrame:
+    """Vertical scan segments over the footprint of the dilated zones.
+
+    Scanlines run at ``x = (i + 0.5) * spacing``; each is cut into segments
+    of one grid row of ``cell`` (a multiple of ``spacing``), for every grid
+    cell a seed capsule's box reaches. Columns are shaped like road edges
+    (``fid, x1 .. y2, len, m0`` and the box), with ``m`` equal to ``y``, so
+    :func:`clip_to_mask` measures the mask along them; ``i, cy`` name the
+    scanline and the grid row.
+    """
+    per_cell = int(round(cell / spacing))
+    if per_cell < 1 or abs(per_cell * spacing - cell) > 1e-9:
+        raise ValueError("cell must be a multiple of spacing")
+    boxed = seeds.select(*_box("x1", "y1", "x2", "y2", "s_"), F.col("reach").alias("reach"))
+    cells = grid.with_cells(boxed, cell, "s_", F.col("reach")).select("cx", "cy").distinct()
+    lines = cells.select("cx", "cy", F.explode(F.sequence(F.lit(0), F.lit(per_cell - 1))).alias("j"))
+    i = F.col("cx") * per_cell + F.col("j")
+    x = (i.cast("double") + 0.5) * spacing
+    y0 = F.col("cy") * cell
+    return lines.select(
+        _scan_id(i, F.col("cy")).alias("fid"),
+        i.alias("i"),
+        "cy",
+        x.alias("x1"),
+        y0.alias("y1"),
+        x.alias("x2"),
+        (y0 + cell).alias("y2"),
+        F.lit(float(cell)).alias("len"),
+        y0.alias("m0"),
+        x.alias("e_xmin"),
+        y0.alias("e_ymin"),
+        x.alias("e_xmax"),
+        (y0 + cell).alias("e_ymax"),
+    )
+
+
+def scan_intervals(
+    seeds: DataFrame,
+    boundary: DataFrame,
+    rules: ZoningRules = DEFAULT_RULES,
+    spacing: float = 10.0,
+    cell: float = 200.0,
+    with_zones: bool = True,
+) -> DataFrame:
+    """The closing mask (or, without zones, the shrunk union) cut by
+    scanlines: ``i, cy, x, y0, y1`` per maximal interval in one grid row."""
+    scans = materialize(scan_segments(seeds, spacing, cell))
+    parts = clip_to_mask(scans, seeds, boundary, rules, with_zones=with_zones)
+    names = scans.select("fid", "i", "cy", F.col("x1").alias("x"))
+    return parts.join(names, "fid").select("i", "cy", "x", F.col("ms").alias("y0"), F.col("me").alias("y1"))
+
+
+def mask_parts(
+    intervals: DataFrame,
+    bare_lines: DataFrame,
+    spacing: float = 10.0,
+    cell: float = 200.0,
+    touch: float = 0.01,
+    eps: float = 1e-6,
+) -> DataFrame:
+    """``node, component`` for the connected parts of a region given by
+    scanline intervals plus bare lines (parts of no area).
+
+    Interval nodes are ``(0, scanline id, y0)``, line nodes ``(1, fid, 0)``.
+    Links: intervals continuing across a grid row; intervals on neighbouring
+    scanlines whose ``y`` ranges overlap; lines within ``touch`` of each
+    other; a line and the interval it crosses on a scanline (a line between
+    two scanlines tests its vertices against the nearest scanline).
+    """
+    iv = intervals.select("i", "cy", "y0", "y1", F.struct(F.lit(0).alias("k"), _scan_id(F.col("i"), F.col("cy")).alias("a"), F.col("y0").alias("b")).alias("node"))
+    iv = materialize(iv)
+    other = iv.select(F.col("i").alias("oi"), F.col("cy").alias("ocy"), F.col("y0").alias("oy0"), F.col("y1").alias("oy1"), F.col("node").alias("onode"))
+    top = (F.col("cy") + 1) * cell
+    up = (
+        iv.filter(F.col("y1") >= top - eps)
+        .select("node", F.col("i").alias("oi"), (F.col("cy") + 1).alias("ocy"), top.alias("top"))
+        .join(other, ["oi", "ocy"])
+        .filter(F.col("oy0") <= F.col("top") + eps)
+    )
+    side = (
+        iv.select("node", "y0", "y1", (F.col("i") + 1).alias("oi"), F.col("cy").alias("ocy"))
+        .join(other, ["oi", "ocy"])
+        .filter(F.greatest("y0", "oy0") <= F.least("y1", "oy1") + eps)
+    )
+    links = up.select(F.col("node").alias("src"), F.col("onode").alias("dst")).unionByName(
+        side.select(F.col("node").alias("src"), F.col("onode").alias("dst"))
+    )
+
+    def line_node(fid: Column) -> Column:
+        return F.struct(F.lit(1).alias("k"), fid.alias("a"), F.lit(0.0).alias("b"))
+
+    e = bare_lines.select("fid", "x1", "y1", "x2", "y2", "e_xmin", "e_ymin", "e_xmax", "e_ymax")
+    e = materialize(e)
+    # line x line within touching distance
+    left = e.select(F.col("fid").alias("lf"), *[F.col(c).alias("l" + c) for c in ("x1", "y1", "x2", "y2")],
+                    *[F.col("e_" + c).alias("l_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    right = e.select(F.col("fid").alias("rf"), *[F.col(c).alias("r" + c) for c in ("x1", "y1", "x2", "y2")],
+                     *[F.col("e_" + c).alias("r_" + c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    pairs = grid.box_join(left, right, max(cell, 4 * touch), "l_", "r_", widen_right=touch).filter(F.col("lf") < F.col("rf"))
+    c = F.col
+    pairs = P.distance_columns(pairs, c("lx1"), c("ly1"), c("lx2"), c("ly2"), c("rx1"), c("ry1"), c("rx2"), c("ry2"), "d")
+    ll = pairs.filter(F.col("d") <= touch).select(line_node(F.col("lf")).alias("src"), line_node(F.col("rf")).alias("dst"))
+    links = links.unionByName(ll)
+    # line x interval where the line crosses a scanline
+    k0 = F.ceil(F.col("e_xmin") / spacing - 0.5).cast("long")
+    k1 = F.floor(F.col("e_xmax") / spacing - 0.5).cast("long")
+    slanted = e.filter((F.col("x1") != F.col("x2")) & (k0 <= k1))
+    cross = slanted.select("fid", "x1", "y1", "x2", "y2", F.explode(F.sequence(k0, k1)).alias("i"))
+    cx = (F.col("i").cast("double") + 0.5) * spacing
+    cross = cross.select("fid", "i", (F.col("y1") + (cx - F.col("x1")) / (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1"))).alias("y"))
+    crossed = cross.select("fid").distinct()
+    ends = e.join(crossed, "fid", "left_anti")
+    ends = ends.select("fid", F.col("x1").alias("x"), F.col("y1").alias("y")).unionByName(
+        ends.select("fid", F.col("x2").alias("x"), F.col("y2").alias("y"))
+    ).select("fid", F.floor(F.col("x") / spacing).cast("long").alias("i"), "y")
+    at = cross.unionByName(ends).withColumn("cy", F.floor(F.col("y") / cell).cast("long"))
+    li = at.join(iv, ["i", "cy"]).filter((F.col("y") >= F.col("y0") - eps) & (F.col("y") <= F.col("y1") + eps))
+    links = links.unionByName(li.select(line_node(F.col("fid")).alias("src"), F.col("node").alias("dst")))
+    nodes = iv.select("node").unionByName(e.select(line_node(F.col("fid")).alias("node")))
+    return connected_components(links, nodes=nodes)

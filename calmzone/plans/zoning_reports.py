@@ -15,11 +15,12 @@ from calmzone.functions import geometry as G
 from calmzone.functions import planar as P
 from calmzone.functions import rules as R
 from calmzone.functions.timeutil import utc_date
-from calmzone.operators import clusters, grid, proximity
+from calmzone.operators import clusters, grid, proximity, regions
 from calmzone.operators.intervals import merge_intervals
 from calmzone.operators.proximity import PAIR_KEY
 from calmzone.plans.layer_reports import valid_windows, window_join
 from calmzone.plans.zoning import ZoningRun
+from calmzone.session import materialize
 from calmzone.sources.tables import read_layers, read_table
 
 
@@ -84,6 +85,32 @@ def zone_clusters(spark: SparkSession, base: str) -> DataFrame:
     return zone_clusters_of(run_for(spark, base))
 
 
+def close_gaps_of(run: ZoningRun, spacing: float = 10.0, cell: float = 200.0) -> DataFrame:
+    """Size of the gap-closing mask: zones, connected parts and area.
+
+    The mask is measured on vertical scanlines ``spacing`` metres apart
+    (area = summed interval length x spacing); parts are the connected
+    components of the scanline intervals and the bare residential roads.
+    """
+    res = run.edges.filter(F.col("highway") == run.rules.residential_class)
+    n_pieces = run.piece_parts.select(*PAIR_KEY).distinct().count()
+    n_roads = res.select("fid").distinct().count()
+    intervals = materialize(regions.scan_intervals(run.seeds, run.boundary, run.rules, spacing, cell))
+    area = intervals.agg(F.coalesce(F.sum(F.col("y1") - F.col("y0")), F.lit(0.0)).alias("len")).first()["len"]
+    parts = regions.mask_parts(intervals, res, spacing, cell)
+    n_parts = parts.select("component").distinct().count()
+    spark = run.lines.sparkSession
+    return spark.createDataFrame(
+        [(int(n_pieces + n_roads), int(n_parts), float(area) * spacing)],
+        "n_zones bigint, n_components bigint, area_m2 double",
+    )
+
+
+def close_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Morphological closing of all zones: its zone count, parts and area."""
+    return close_gaps_of(run_for(spark, base))
+
+
 def near_trigger_flags_of(run: ZoningRun) -> DataFrame:
     counts = run.pairs.groupBy(F.col("road_fid").alias("fid")).agg(
         F.sum(F.when(F.col("type") == R.SOCIAL, 1).otherwise(0)).cast("long").alias("n_social"),
