@@ -130,8 +130,8 @@ def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
         ((F.col("x2") - F.col("x1")) / length).alias("ny"),
     )
     # every outline edge runs with its capsule on the left (circles counter-
-    # clockwise, the left side backwards), so the boundary of the union keeps
-    # the region on its left and its signed area sums to the union's area
+    # clockwise, the left side backwards), so the boundary keeps the region
+    # on its left
     sides = []
     for sign in (1.0, -1.0):
         off_x = F.col("nx") * F.col("reach") * sign

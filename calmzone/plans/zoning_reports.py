@@ -85,6 +85,63 @@ def zone_clusters(spark: SparkSession, base: str) -> DataFrame:
     return zone_clusters_of(run_for(spark, base))
 
 
+def buffer_triggers_of(run: ZoningRun) -> DataFrame:
+    """Trigger features grown by their radius, as the capsules roads are
+    tested against: one row per feature and type with its edges in metres,
+    the radius, whether the interior counts (polygons) and the box of the
+    grown area."""
+    t = run.trigger_features
+    r = F.col("radius")
+    return t.select(
+        "trig_layer", "trig_fid", "trig_osm_id", "type", "rules", "radius", "is_area",
+        F.size("tedges").alias("n_edges"),
+        F.transform("tedges", lambda e: F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"))).alias("capsules"),
+        (F.col("t_xmin") - r).alias("xmin"), (F.col("t_ymin") - r).alias("ymin"),
+        (F.col("t_xmax") + r).alias("xmax"), (F.col("t_ymax") + r).alias("ymax"),
+    )
+
+
+def buffer_triggers(spark: SparkSession, base: str) -> DataFrame:
+    """Trigger features grown by 50 m (social) or 5 m (dwellings)."""
+    return buffer_triggers_of(run_for(spark, base))
+
+
+def dissolve_zones_of(run: ZoningRun) -> DataFrame:
+    """The union of all zones grown by the closing radius, as its boundary:
+    segments in metres, each on the union's edge or within half a metre
+    outside it, running with the region on their left. The grid cell of each
+    segment's start allows window reads."""
+    b = run.boundary
+    size = run.rules.cell_size
+    return b.select(
+        F.col("bx1").alias("x1"), F.col("by1").alias("y1"), F.col("bx2").alias("x2"), F.col("by2").alias("y2"),
+        F.hypot(F.col("bx2") - F.col("bx1"), F.col("by2") - F.col("by1")).alias("length_m"),
+        grid.cell_index(F.col("bx1"), size).alias("cx"),
+        grid.cell_index(F.col("by1"), size).alias("cy"),
+    )
+
+
+def dissolve_zones(spark: SparkSession, base: str) -> DataFrame:
+    """Union of all grown zones, with no grouping key, as boundary segments."""
+    return dissolve_zones_of(run_for(spark, base))
+
+
+def erode_region_of(run: ZoningRun, spacing: float = 10.0, cell: float = 200.0) -> DataFrame:
+    """The dissolved region shrunk by the closing radius, as strips: every
+    interval of a scanline ``x`` inside it, ``spacing`` metres wide."""
+    iv = regions.scan_intervals(run.seeds, run.boundary, run.rules, spacing, cell, with_zones=False)
+    return iv.select(
+        "x", F.col("y0").alias("y_from"), F.col("y1").alias("y_to"),
+        F.lit(float(spacing)).alias("width_m"),
+        ((F.col("y1") - F.col("y0")) * spacing).alias("area_m2"),
+    )
+
+
+def erode_region(spark: SparkSession, base: str) -> DataFrame:
+    """Dissolved zones shrunk by 250 m, the second half of the closing."""
+    return erode_region_of(run_for(spark, base))
+
+
 def close_gaps_of(run: ZoningRun, spacing: float = 10.0, cell: float = 200.0) -> DataFrame:
     """Size of the gap-closing mask: zones, connected parts and area.
 

@@ -171,3 +171,36 @@ def test_closing_keeps_far_zones_and_bare_roads_apart(spark):
     got = zoning_reports.close_gaps_of(ZoningRun(pts, lns, pls)).first()
     assert (got["n_zones"], got["n_components"]) == (3, 3)
     assert got["area_m2"] == pytest.approx(2 * ZONE_AREA, rel=0.005)
+
+
+def _one_school(spark):
+    pts, lns, pls = S.layers(spark, points=[S.school_point(500, 500, 30)], lines=[S.road(1, [(0, 0), (2000, 0)])])
+    return ZoningRun(pts, lns, pls)
+
+
+def test_dissolved_area_and_eroded_area(spark):
+    run = _one_school(spark)
+    # grown by 150 + 250 m the zone is a capsule of radius 400 around the
+    # piece; every boundary segment lies on its edge or just outside
+    piece = zoning_reports.road_pieces_of(run).first()
+    assert piece["piece_m"] == pytest.approx(80.0, abs=1e-6)
+    edges = zoning_reports.dissolve_zones_of(run).collect()
+    seed = np.array([(r["x1"], r["y1"], r["x2"], r["y2"]) for r in run.seeds.collect()])
+    for e in edges:
+        t = np.linspace(0, 1, 5)
+        qx, qy = e["x1"] + t * (e["x2"] - e["x1"]), e["y1"] + t * (e["y2"] - e["y1"])
+        slack = _dist_to_segments(qx, qy, seed) - 400.0
+        assert slack.min() > -1e-5 and slack.max() < 0.5
+    assert sum(e["length_m"] for e in edges) >= 2 * 80.0 + 2 * np.pi * 400.0 - 1e-6
+    # shrunk by 250 m it is the zone again
+    eroded = zoning_reports.erode_region_of(run).agg(F.sum("area_m2")).first()[0]
+    assert eroded == pytest.approx(ZONE_AREA, rel=0.005)
+
+
+def test_buffer_triggers_widen_boxes_by_radius(spark):
+    run = _one_school(spark)
+    rows = zoning_reports.buffer_triggers_of(run).collect()
+    assert [(r["type"], r["radius"], r["n_edges"]) for r in rows] == [("social_facilities", 50.0, 1)]
+    r = rows[0]
+    assert r["xmax"] - r["xmin"] == pytest.approx(100.0, abs=1e-6)
+    assert r["ymax"] - r["ymin"] == pytest.approx(100.0, abs=1e-6)
