@@ -50,6 +50,14 @@ class ZoningRules:
     cell_size: float = 500.0
     # segments per quarter circle of the closing polygons
     quarter_segments: int = 16
+    # residential roads are always candidates, kept whole (the stated
+    # intent); when false they are clipped by the mask like other roads
+    keep_residential_whole: bool = True
+    # the mask holds the zones themselves as well as their closing
+    mask_includes_zones: bool = True
+    # box-overlap tests on single-precision boxes rounded outwards, as a
+    # database box index stores them
+    single_precision_boxes: bool = False
     labels: dict = field(
         default_factory=lambda: {
             "residential": "residential",
@@ -62,6 +70,12 @@ class ZoningRules:
 
 DEFAULT_RULES = ZoningRules()
 
+# the original database job's behaviour: residential roads clipped by a mask
+# that is only the closing of the zones, box tests on single-precision boxes
+REFERENCE_RULES = ZoningRules(
+    keep_residential_whole=False, mask_includes_zones=False, single_precision_boxes=True
+)
+
 SOCIAL = "social_facilities"
 NOISE = "noise_protection"
 GAP = "Gap filling / Zone expansion"

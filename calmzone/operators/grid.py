@@ -128,3 +128,26 @@ def cut_at_cells(x1: Column, y1: Column, x2: Column, y2: Column, size: float) ->
     return F.when(n >= 2, F.zip_with(F.slice(ts, 1, n - 1), F.slice(ts, 2, n - 1), piece)).otherwise(
         F.array(piece(F.lit(0.0), F.lit(0.0)))
     )
+
+
+def _float_ulp(f: Column) -> Column:
+    return F.coalesce(F.pow(F.lit(2.0), F.floor(F.log2(F.abs(f))) - 23), F.lit(1.4e-45))
+
+
+def float_down(v: Column) -> Column:
+    """The largest single-precision value not above ``v``."""
+    f = v.cast("float").cast("double")
+    return F.when(f > v, f - _float_ulp(f)).otherwise(f)
+
+
+def float_up(v: Column) -> Column:
+    """The smallest single-precision value not below ``v``."""
+    f = v.cast("float").cast("double")
+    return F.when(f < v, f + _float_ulp(f)).otherwise(f)
+
+
+def single_precision_box(df: DataFrame, prefix: str) -> DataFrame:
+    """Round the box ``{prefix}xmin .. ymax`` outwards to single precision."""
+    for side, fn in (("xmin", float_down), ("ymin", float_down), ("xmax", float_up), ("ymax", float_up)):
+        df = df.withColumn(prefix + side, fn(F.col(prefix + side)))
+    return df

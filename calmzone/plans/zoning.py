@@ -126,9 +126,13 @@ class ZoningRun:
     @cached_property
     def candidate_parts(self) -> DataFrame:
         """fid, ms, me: parts of eligible roads inside the mask."""
-        res = self.rules.residential_class
+        r = self.rules
+        res = r.residential_class
+        if not r.keep_residential_whole:
+            clipped = regions.clip_to_mask(self.edges, self.seeds, self.boundary, r, with_zones=r.mask_includes_zones)
+            return materialize(clipped)
         other = self.edges.filter(F.col("highway") != res)
-        clipped = regions.clip_to_mask(other, self.seeds, self.boundary, self.rules)
+        clipped = regions.clip_to_mask(other, self.seeds, self.boundary, r, with_zones=r.mask_includes_zones)
         whole = (
             self.edges.filter(F.col("highway") == res)
             .groupBy("fid")
@@ -153,12 +157,18 @@ class ZoningRun:
             F.greatest(F.max("sx1"), F.max("sx2")).alias("c_xmax"),
             F.greatest(F.max("sy1"), F.max("sy2")).alias("c_ymax"),
         )
+        if self.rules.single_precision_boxes:
+            boxes = grid.single_precision_box(boxes, "c_")
         attrs = self.edges.select("fid", "osm_id", "highway", "name").distinct()
         return parts.join(attrs, "fid").join(self.road_lengths, "fid").join(boxes, "fid")
 
     # ------------------------------------------------------------ labels
     @cached_property
     def piece_boxes(self) -> DataFrame:
+        boxes = self._piece_boxes()
+        return grid.single_precision_box(boxes, "p_") if self.rules.single_precision_boxes else boxes
+
+    def _piece_boxes(self) -> DataFrame:
         return self.piece_segments.groupBy(*PAIR_KEY, "road_name").agg(
             F.least(F.min("sx1"), F.min("sx2")).alias("p_xmin"),
             F.least(F.min("sy1"), F.min("sy2")).alias("p_ymin"),

@@ -14,6 +14,7 @@ from calmzone.functions import crs
 from calmzone.functions import geometry as G
 from calmzone.functions import planar as P
 from calmzone.functions import rules as R
+from calmzone.functions.rules import REFERENCE_RULES
 from calmzone.functions.timeutil import utc_date
 from calmzone.operators import clusters, grid, proximity, regions
 from calmzone.operators.intervals import merge_intervals
@@ -286,6 +287,13 @@ def speed_zones(spark: SparkSession, base: str) -> DataFrame:
     return run_for(spark, base).result
 
 
+def speed_zones_reference_mode(spark: SparkSession, base: str) -> DataFrame:
+    """The result as the original database job computes it: residential
+    roads clipped by a mask that is only the closing of the zones, and box
+    tests on single-precision boxes (buffers stay exact circles)."""
+    return ZoningRun(*read_layers(spark, base), rules=REFERENCE_RULES).result
+
+
 def parallel_road_drops_of(run: ZoningRun) -> DataFrame:
     dropped = run.labelled.filter(~F.col("keep"))
     return dropped.select("fid", "osm_id", "name", "highway")
