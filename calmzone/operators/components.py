@@ -66,9 +66,9 @@ def connected_components(
 
     ``edges`` holds undirected links ``src - dst`` (self loops allowed);
     ``nodes`` (a ``node`` column) adds nodes that may have no link. The
-    component is the smallest node id of its connected part. Each round's edge list is materialized
-    (reliable checkpoint when the session names a checkpoint folder), so
-    lineage stays one round deep.
+    component is the smallest node id of its connected part. Each round's
+    edge list is materialized (reliable checkpoint when the session names a
+    checkpoint folder), so lineage stays one round deep.
     """
     # written once as given: inputs built from unions of many branches are
     # planned on their own, before the rounds filter and regroup them
