@@ -1,13 +1,12 @@
 """Connected components of a graph held as an edge DataFrame.
 
 Alternating large-star and small-star rounds (Kiveris et al., "Connected
-Components in MapReduce and Beyond", 2014): every round is two window
-aggregates over the edge list, shuffled by node, and the number of rounds
-grows with log^2 of the node count instead of the graph's diameter, so
-long chains (a road split into hundreds of cells) converge quickly. No node's
-neighbourhood is ever collected into one row; a window partition holds one
-node's edges, and large-star turns a high-degree node into a star pointing
-at its smallest neighbour in the next round.
+Components in MapReduce and Beyond", 2014): every round finds each node's
+smallest neighbour, a minimum that is combined before the shuffle, and joins it
+back to the edges. The number of rounds grows with log^2 of the node count
+instead of the graph's diameter, so long chains (a road split into hundreds of
+cells) converge quickly. No node's neighbourhood is ever held in one task:
+adaptive execution splits the join where a node has very many edges.
 
 Node ids may be any orderable type (longs or structs); the component of a
 node is the smallest node in it.
@@ -15,7 +14,7 @@ node is the smallest node in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calmzone.session import materialize
@@ -30,17 +29,21 @@ def _oriented(edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Edges with ``m``, the smallest of ``u`` and all its neighbours ``v``."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(smallest, "u").withColumn("m", F.least("u", "m"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
-    out = both.select("u", "v", smallest.alias("m")).filter(F.col("v") > F.col("u"))
+    out = _with_smallest(both).filter(F.col("v") > F.col("u"))
     return _oriented(out.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # edges are oriented (u > v): each u points at its smaller neighbours
-    smallest = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
-    rows = edges.select("u", "v", smallest.alias("m"))
+    rows = _with_smallest(edges)
     out = rows.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         rows.select("u", F.col("m").alias("v"))
     )
@@ -60,7 +63,6 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     nodes: DataFrame | None = None,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """``node, component`` for every node of an edge or of ``nodes``.
 
@@ -79,7 +81,7 @@ def connected_components(
     nodes = ends.distinct()
     current = materialize(_oriented(raw))
     previous = _signature(current)
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(current)))
         sig = _signature(nxt)
         current.unpersist()
@@ -87,8 +89,6 @@ def connected_components(
         if sig == previous:
             break
         previous = sig
-    else:
-        raise RuntimeError("connected components did not converge")
     # at the fixed point every edge points from a node to its component's
     # smallest node; the smallest nodes themselves have no edge as ``u``
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
