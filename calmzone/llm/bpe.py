@@ -143,6 +143,15 @@ def codec(content: bytes, pattern: str = SPLIT_PATTERN) -> ByteCodec:
     return ByteCodec(content, pattern)
 
 
+@lru_cache(maxsize=2)
+def tokenizer(vocabulary: bytes):
+    """Tokenizer of a vocabulary for operators that only need ids, built once in each worker."""
+    import tiktoken
+
+    ranks = read_ranks(vocabulary)
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_text(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column, as ``array<int>``."""
 

@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calmzone.llm import bpe, extraction, packing, privacy, quality, sharding, simhash, toxicity
+from calmzone.llm import (
+    bpe,
+    extraction,
+    language_model,
+    nearest,
+    packing,
+    privacy,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from calmzone.llm.sizes import broadcast_if_small
 from calmzone.session import job_folder, materialize
 
@@ -136,3 +147,51 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return nearest.search(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like those labelled good than like all of them."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    good = read(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
+    target = documents.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return language_model.score(documents, target, bpe.rank_file(name="byte_bpe_50k.tiktoken"))
+
+
+# Stages of a corpus pipeline: (spark, documents so far, folder) -> documents left.
+
+
+def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    measured = quality.measure(documents)
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    labelled = measured.drop("text").join(broadcast_if_small(labels), "doc_id")
+    return quality.judge(measured, quality.certified_steps(labelled)).filter("kept").select(*documents.columns)
+
+
+def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Documents that are more probably clean than toxic."""
+    scored = score_toxicity(documents, read(spark, folder, "labels").select("doc_id", "toxic"))
+    return scored.filter("toxicity < 0.5").select(*documents.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return simhash.keep_first(documents)
+
+
+def mask_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data and disclosing words replaced."""
+    masked = privacy.sanitise(documents).withColumn("text", F.col("clean_text"))
+    return masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(
+        *documents.columns
+    )
+
+
+def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_documents(documents)

@@ -14,7 +14,6 @@ columns are kept; columns with the names of the outputs are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from calmzone.llm.batches import portions
-from calmzone.llm.bpe import SPLIT_PATTERN, read_ranks
+from calmzone.llm.bpe import tokenizer
 from calmzone.session import materialize
 
 PIECES = "array<struct<start:long,length:long,token_ids:binary>>"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(vocabulary: bytes):
-    import tiktoken
-
-    return tiktoken.Encoding(
-        "documents", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={}
-    )
-
-
 def token_pieces(text: Column, vocabulary: bytes, capacity: int = 1024, end_token: int = 0) -> Column:
     """Pieces of each whole text: start and length in tokens, and the ids as
     little-endian unsigned 32-bit numbers."""
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _tokenizer(vocabulary).encode_ordinary
+        encode = tokenizer(vocabulary).encode_ordinary
         for batch in batches:
             found, starts, lengths = [], [], []
             for part in portions(batch):
