@@ -77,13 +77,12 @@ def measure(documents: DataFrame, column: str = "text") -> DataFrame:
         lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n")),
         lambda a: a["n"],
     )
-    return (
-        places.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
-        .drop("_places")
-        .withColumn(
-            "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-        )
-    )
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    found = places.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long")))
+    # a generated row keeps later filters from being evaluated on the expressions above,
+    # each of which they would repeat many times
+    others = [c for c in found.columns if c not in (*MEASURES, "_places")]
+    return found.select(*others, F.inline(F.array(F.struct(*MEASURES, failed.alias("base_failed")))))
 
 
 def steps_passed() -> Column:
