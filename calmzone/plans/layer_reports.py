@@ -94,9 +94,11 @@ def layer_extent_of(points: DataFrame, lines: DataFrame, polygons: DataFrame) ->
     stacked = _stack(points, lines, polygons)
     box = G.bbox(F.col("geom"))
     rows = stacked.select("layer", box.alias("b"), G.n_vertices(F.col("geom")).alias("nv"))
-    agg = rows.groupBy("layer").agg(
-        F.count(F.lit(1)).alias("n_features"),
-        F.sum("nv").alias("n_vertices"),
+    # one row that counts for nothing keeps the row of an empty layer
+    names = points.sparkSession.createDataFrame([("points",), ("lines",), ("polygons",)], "layer string")
+    agg = rows.unionByName(names, allowMissingColumns=True).groupBy("layer").agg(
+        F.count("b").alias("n_features"),
+        F.coalesce(F.sum("nv"), F.lit(0)).alias("n_vertices"),
         F.min("b.xmin").alias("xmin"),
         F.min("b.ymin").alias("ymin"),
         F.max("b.xmax").alias("xmax"),

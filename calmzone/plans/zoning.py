@@ -137,6 +137,7 @@ class ZoningRun:
             self.edges.filter(F.col("highway") == res)
             .groupBy("fid")
             .agg(F.lit(0.0).alias("ms"), F.max("m1").alias("me"))
+            .filter("me > 0")
         )
         return materialize(clipped.unionByName(whole))
 

@@ -355,38 +355,14 @@ def kept_segments(run: ZoningRun) -> DataFrame:
     return run.candidate_segments.join(kept, "fid")
 
 
-def split_at_cells(x1: Column, y1: Column, x2: Column, y2: Column, size: float) -> Column:
-    """Array of struct(cx, cy, len) of a segment cut at grid lines."""
-    def crossings(a: Column, b: Column) -> Column:
-        lo = F.least(a, b)
-        hi = F.greatest(a, b)
-        ks = F.sequence(F.ceil(lo / size).cast("long"), F.floor(hi / size).cast("long"))
-        ks = F.when(F.ceil(lo / size) <= F.floor(hi / size), ks).otherwise(F.array().cast("array<long>"))
-        return F.transform(ks, lambda k: (k * size - a) / (b - a))
-
-    ts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), crossings(x1, x2), crossings(y1, y2))))
-    ts = F.filter(ts, lambda t: (t >= 0) & (t <= 1))
-    n = F.size(ts)
-    length = F.hypot(x2 - x1, y2 - y1)
-    return F.zip_with(
-        F.slice(ts, 1, n - 1),
-        F.slice(ts, 2, n - 1),
-        lambda a, b: F.struct(
-            F.floor((x1 + (x2 - x1) * (a + b) / 2) / size).cast("long").alias("cx"),
-            F.floor((y1 + (y2 - y1) * (a + b) / 2) / size).cast("long").alias("cy"),
-            (length * (b - a)).alias("len"),
-        ),
-    )
-
-
 def zone_km_per_cell_of(run: ZoningRun, cell: float = 1000.0) -> DataFrame:
     segs = kept_segments(run)
     pieces = segs.select(
         "justification",
-        F.inline(split_at_cells(F.col("sx1"), F.col("sy1"), F.col("sx2"), F.col("sy2"), cell)),
+        F.inline(grid.cut_at_cells(F.col("sx1"), F.col("sy1"), F.col("sx2"), F.col("sy2"), cell)),
     )
     out = pieces.groupBy(F.col("cx").alias("cell_x"), F.col("cy").alias("cell_y"), "justification").agg(
-        (F.sum("len") / 1000.0).alias("km")
+        (F.sum(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))) / 1000.0).alias("km")
     )
     return out.filter(F.col("km") > 0)
 
@@ -470,6 +446,12 @@ def zone_summary_per_viewport_of(run: ZoningRun, viewports: DataFrame) -> DataFr
         F.least("msx1", "msx2").alias("s_xmin"), F.least("msy1", "msy2").alias("s_ymin"),
         F.greatest("msx1", "msx2").alias("s_xmax"), F.greatest("msy1", "msy2").alias("s_ymax"),
     )
+    # a window may reach over the whole map; only its part with roads is cut into cells
+    ends = segs.agg(F.min("s_xmin"), F.min("s_ymin"), F.max("s_xmax"), F.max("s_ymax")).first()
+    if ends[0] is not None:
+        for name, limit, end in zip(("xmin", "ymin", "xmax", "ymax"), [F.greatest] * 2 + [F.least] * 2, ends):
+            w = w.withColumn(f"w_{name}", limit(f"w_{name}", F.lit(end)))
+        w = w.filter("w_xmin <= w_xmax and w_ymin <= w_ymax")
     j = grid.box_join(segs, w, 2000.0, "s_", "w_")
     t0, t1 = _clip_params(F.col("msx1"), F.col("msy1"), F.col("msx2"), F.col("msy2"),
                           F.col("w_xmin"), F.col("w_ymin"), F.col("w_xmax"), F.col("w_ymax"))

@@ -53,6 +53,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def files_key(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and times of all files in a folder: changes whenever its data do."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join([folder, *sorted(found)])
+
+
 def job_folder(spark: SparkSession, job: str, key: str) -> str:
     """A folder for a job's outputs and progress, under the shared
     checkpoint folder the session names (or its warehouse folder).

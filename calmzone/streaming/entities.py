@@ -26,9 +26,8 @@ def entity_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFra
     for kind, table in STREAMS:
         s = (
             spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", max_files)
-            .parquet(base)
+            .parquet(f"{base.rstrip('/')}/{table}*.parquet")
         )
         parts.append(s.select(F.lit(kind).alias("kind"), "id", "version", "changeset", "ts"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from calmzone.operators import entities as E
@@ -66,3 +67,15 @@ def test_pick_stream_matches_batch_lookup(spark, data_dir, scratch_dir):
     cols = PS.ANSWER_COLUMNS
     assert got.count() == got.select("pick_id").distinct().count()
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_pick_stream_reads_folders_and_late_files(spark, small_base, scratch_dir):
+    picks = read_table(spark, small_base, "map_picks")
+    late = F.ntile(3).over(Window.orderBy(F.desc("received_at")))
+    parts = picks.withColumn("part", late).persist()
+    for part in (1, 2, 3):
+        rows = parts.filter(F.col("part") == part).drop("part")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/map_picks.parquet")
+    query = PS.pick_stream(spark, scratch_dir).writeStream.format("memory").queryName("picks_seen")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("picks_seen").count() == picks.count()
