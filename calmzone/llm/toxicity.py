@@ -49,8 +49,10 @@ def words_of(text: str) -> list[str]:
 def sequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Normalised kernel features of words: word number, sequence hash and weight.
 
-    Words are taken with a space at either end, so that beginnings and endings count.
+    Words are taken with a space at either end, so that beginnings and endings count,
+    and without signs put in between their letters.
     """
+    words = [w if w.isalnum() else "".join(filter(str.isalnum, w)) for w in words]
     joined = " " + "   ".join(words) + "    "
     codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype("u8")
     lengths = np.fromiter(map(len, words), "i8", len(words)) + 3
