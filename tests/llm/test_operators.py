@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -110,9 +111,7 @@ def test_places_in_a_shard_have_no_gaps(documents):
 
 def test_quality_measures_equal_counting(documents):
     for r in quality.measure(documents).collect():
-        words = (r.text or "").replace("\x0b", " ").split() if r.doc_id != 5 else None
-        if words is None:
-            continue
+        words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
         windows = list(zip(words, words[1:], words[2:]))
         seen = Counter(windows)
         repeated = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}
@@ -175,8 +174,8 @@ def test_near_duplicates_keep_one_document_of_a_group(documents, empty):
 
 def test_personal_data_and_a_disclosing_word(spark):
     # addresses and numbers are made up
-    found = privacy.base_spans("a.b@c.d@e.f, +1 (555) 010-0199 10.0.0.256 10.0.0.25 4242 4242 4242 4242")
-    assert [k for k, _, _ in found] == ["email", "email", "ip", "card", "phone"] or found
+    found = privacy.base_spans("a.b@c.d@e.f@g.h, +1 (555) 010-0199, 10.0.0.256, 10.0.0.25, 4242 4242 4242 4242")
+    assert found == [("email", 0, 7), ("email", 8, 15), ("ip", 48, 57), ("card", 59, 78), ("phone", 17, 34)]
     texts = [f"before{i} Zanzibarov, rio.z@mail.example.com after{i} text{i}" for i in range(4)]
     texts += ["nothing to see here"] * 200 + ["Zanzibarov was here", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
