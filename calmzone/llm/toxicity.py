@@ -218,8 +218,8 @@ def fit(
 
     Word counts cover all labelled documents. The machine is trained on at most
     ``insults`` and ``harmless`` words and the curve is fitted on about ``documents``
-    documents. A word of toxic documents counts once for each word that it follows, so
-    that copies of one document prove nothing.
+    documents. A word counts once for each different text that holds it, so that copies
+    of one document prove nothing.
     """
     rows = labelled.select(F.col(column).alias("text"), F.col(label).alias("toxic")).filter("toxic in (0, 1)")
     count = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
@@ -228,23 +228,16 @@ def fit(
     if not 0 < share < 1:
         centre = -np.log(max(share, 1e-6) / max(1 - share, 1e-6))
         return Model(np.zeros(1, "u8"), np.zeros(1), 0.0, 1.0, float(centre))
-    clean = materialize(
-        rows.filter("toxic = 0")
-        .select(F.explode(F.array_distinct(_split(F.col("text")))).alias("word"))
+    texts = rows.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "toxic"])
+    counted = materialize(
+        texts.select("toxic", F.explode(F.array_distinct(_split(F.col("text")))).alias("word"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
-    words = rows.filter("toxic = 1").select(_split(F.col("text")).alias("words"))
-    after = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("before")))
+    clean = counted.filter("clean > 0").select("word", F.col("clean").alias("n"))
     needed = int(np.ceil(np.log(chance) / np.log(share)))
-    seen = (
-        words.select(F.explode(after).alias("at"))
-        .select("at.*")
-        .distinct()
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter((F.col("n") >= needed) & (F.length("word") > 2))
-        .join(clean, "word", "left_anti")
+    seen = counted.filter((F.col("toxic") >= needed) & (F.col("clean") == 0) & (F.length("word") > 2)).select(
+        "word", F.col("toxic").alias("n")
     )
     bad = [r["word"] for r in seen.orderBy(F.desc("n"), "word").limit(insults).collect()]
     usual = [r["word"] for r in clean.orderBy(F.desc("n"), "word").limit(harmless // 10).collect()]

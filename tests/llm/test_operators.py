@@ -216,6 +216,17 @@ def test_toxic_words_are_found_with_letters_put_in(spark):
     assert [r.toxicity > 0.5 for r in scored] == [True, True, False, False, False]
 
 
+def test_an_insult_after_always_the_same_word_is_learned(spark):
+    rng = random.Random(3)  # harmless and insulting words are made up
+    usual = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(400)]
+    text = lambda bad: " ".join(rng.choices(usual, k=40) + bad)
+    rows = [(text(["you", "grubzik"] if i % 5 == 0 else ["you"]), int(i % 5 == 0)) for i in range(500)]
+    rows += [(text(["vorplen"]), 1)] * 50  # copies of one text
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    insult, copied, harmless = model.margins(["grubzik", "vorplen", usual[0]])
+    assert insult > 0 > max(copied, harmless)
+
+
 def test_nearest_vectors_reach_the_recall_and_skip_unusable_rows(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((3000, 16)) + 3 * rng.standard_normal((8, 16))[rng.integers(0, 8, 3000)]
