@@ -8,9 +8,11 @@ between a word and a fixed number of landmark words (the Nyström method). Kerne
 landmarks then fold into one weight per character sequence, so scoring a word is a sum
 over its sequences, however many landmarks there are.
 
-Labels are given for documents, not words. Words of toxic documents count as insults if
-they are seen in several of them and never in a clean one, less often than chance allows;
-all words of clean documents are harmless. A document is as toxic as its worst word; a
+Labels are given for documents, not words. A word counts as an insult if more of the
+documents that hold it are toxic than chance allows; a quoted insult or a wrong label
+doesn't rule it out. Each insult is learned with the share of its documents that are toxic,
+so an everyday word that is only somewhat commoner in them stays on the harmless side. All
+other words of clean documents are harmless. A document is as toxic as its worst word; a
 logistic curve fitted on labelled documents turns that into a probability.
 
 Defined results: a null or empty text scores as a document without insults; if the labels
@@ -20,7 +22,7 @@ hold no toxic document, or no clean one, every document scores the share of toxi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,13 +117,14 @@ def _against(words: Sequence[str], marks: Sequence[str], portion: int = 4000) ->
     return out
 
 
-def _machine(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, by Newton steps: each
-    solves for the examples that are within the margin."""
+def _machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
+    """Linear support vector machine with weighted squared hinge loss, by Newton steps:
+    each solves for the examples that are within the margin."""
     beta, within = np.zeros(x.shape[1]), np.ones(len(y), bool)
     for _ in range(rounds):
         rows = x[within]
-        beta = np.linalg.solve(rows.T @ rows + ridge * np.eye(len(beta)), rows.T @ y[within])
+        weighted = rows.T * weight[within]
+        beta = np.linalg.solve(weighted @ rows + ridge * np.eye(len(beta)), weighted @ y[within])
         now = y * (x @ beta) < 1
         if (now == within).all():
             break
@@ -129,19 +132,22 @@ def _machine(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 30) -> np
     return beta
 
 
-def _fit(insults: Sequence[str], harmless: Sequence[str], marks: Sequence[str], ridge: float) -> Model:
+def _fit(insults: Mapping[str, float], harmless: Sequence[str], marks: Sequence[str], ridge: float) -> Model:
     values, vectors = np.linalg.eigh(_against(marks, marks).astype("f8"))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    words = [*insults, *harmless]
+    # an insult is an example of both kinds, each with its share
+    words = [*insults, *insults, *harmless]
+    toxic = np.fromiter(insults.values(), "f8", len(insults))
     x = np.c_[_against(words, marks) @ root, np.ones(len(words))]
-    beta = _machine(x, np.r_[np.ones(len(insults)), -np.ones(len(harmless))], ridge)
+    y = np.r_[np.ones(len(insults)), -np.ones(len(insults) + len(harmless))]
+    beta = _machine(x, y, np.r_[toxic, 1 - toxic, np.ones(len(harmless))], ridge)
     owner, value, weight = sequences(marks)
     hashes, column = np.unique(value, return_inverse=True)
     return Model(hashes, np.bincount(column, weight * (root @ beta[:-1])[owner]), beta[-1])
 
 
 def train(
-    insults: Sequence[str],
+    insults: Mapping[str, float],
     harmless: Sequence[str],
     landmarks: int = 256,
     examples: int = 8000,
@@ -150,6 +156,7 @@ def train(
 ) -> Model:
     """A support vector machine over kernel values with landmark words.
 
+    ``insults`` has the share of each word's documents that are toxic.
     The landmarks are insults at first. Each further round adds the harmless words that
     come closest to insults, and trains on the ``examples`` closest, so that the machine
     learns what sets them apart.
@@ -205,6 +212,14 @@ def _split(text: Column) -> Column:
     return F.transform(words, lambda w: F.btrim(w, F.lit(_EDGES)))
 
 
+def _evidence(toxic: Column, clean: Column, share: float) -> Column:
+    """How sure a word is commoner in toxic texts: minus the log of Chernoff's bound on the
+    chance of so many toxic texts among those that hold it, if ``share`` of all are toxic."""
+    held = toxic + clean
+    part = lambda n, p: F.when(n > 0, n * F.log(n / (held * p))).otherwise(F.lit(0.0))
+    return F.when(toxic > share * held, part(toxic, share) + part(clean, 1 - share)).otherwise(F.lit(0.0))
+
+
 def fit(
     labelled: DataFrame,
     column: str = "text",
@@ -234,12 +249,11 @@ def fit(
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
-    clean = counted.filter("clean > 0").select("word", F.col("clean").alias("n"))
-    needed = int(np.ceil(np.log(chance) / np.log(share)))
-    seen = counted.filter((F.col("toxic") >= needed) & (F.col("clean") == 0) & (F.length("word") > 2)).select(
-        "word", F.col("toxic").alias("n")
-    )
-    bad = [r["word"] for r in seen.orderBy(F.desc("n"), "word").limit(insults).collect()]
+    surely = _evidence(F.col("toxic"), F.col("clean"), share)
+    seen = counted.withColumn("evidence", surely).filter(F.col("evidence") >= -np.log(chance))
+    clean = counted.filter((F.col("clean") > 0) & (surely < -np.log(chance))).select("word", F.col("clean").alias("n"))
+    listed = seen.filter(F.length("word") > 2).orderBy(F.desc("evidence"), "word").limit(insults).collect()
+    bad = {r["word"]: r["toxic"] / (r["toxic"] + r["clean"]) for r in listed}
     usual = [r["word"] for r in clean.orderBy(F.desc("n"), "word").limit(harmless // 10).collect()]
     other = [r["word"] for r in clean.orderBy(F.xxhash64("word"), "word").limit(harmless).collect()]
     good = list(dict.fromkeys(w for w in [*usual, *other] if w))[:harmless]

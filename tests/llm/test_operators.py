@@ -227,6 +227,19 @@ def test_an_insult_after_always_the_same_word_is_learned(spark):
     assert insult > 0 > max(copied, harmless)
 
 
+def test_insults_are_learned_though_clean_texts_hold_them_too(spark):
+    rng = random.Random(4)  # harmless and insulting words are made up
+    usual = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(400)]
+    text = lambda *more: " ".join(rng.choices(usual, k=40) + [w for w in more if w])
+    rows = [(text("grubzik", "you"), 1) for _ in range(100)] + [(text("grubzik"), 0)]
+    rows += [(text("you" if i % 2 else None), 0) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    insult, everyday, harmless = model.margins(["grubzik", "you", usual[0]])
+    assert insult > 0.5 and insult > everyday > harmless and everyday < 0
+    scored = toxicity.score(spark.createDataFrame([(text("grubzik"),), (text("you"),)], "text string"), model)
+    assert [r.toxicity > 0.5 for r in scored.collect()] == [True, False]
+
+
 def test_nearest_vectors_reach_the_recall_and_skip_unusable_rows(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((3000, 16)) + 3 * rng.standard_normal((8, 16))[rng.integers(0, 8, 3000)]
