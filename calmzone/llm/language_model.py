@@ -79,14 +79,9 @@ def score(
     target: DataFrame,
     vocabulary: bytes,
     column: str = "text",
-    least: int = 3,
 ) -> DataFrame:
     """``documents``, without the text, with ``n_tokens``, ``target_loss``,
-    ``background_loss`` and ``score``.
-
-    Bigrams seen fewer than ``least`` times in the background count as unseen in both
-    models.
-    """
+    ``background_loss`` and ``score``."""
     tokens = max(read_ranks(vocabulary).values()) + 1
     sides = [
         count_pairs(rows, vocabulary, column).select("pair", *(c.alias(n) for n, c in zip(("wanted", "usual"), counts)))
@@ -103,7 +98,7 @@ def score(
             | {f"{name}_token": model.token for name, model in models.items()}
         )
     )
-    seen = pairs.filter(F.col("usual") >= least).withColumn("id", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
+    seen = pairs.withColumn("id", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
     gain = lambda name: F.log1p(F.col(name) / (PRIOR * F.exp(f"{name}_token"))).alias(f"{name}_gain")
     table = seen.join(F.broadcast(singles), "id").select("pair", gain("wanted"), gain("usual"))
 

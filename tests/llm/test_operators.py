@@ -204,6 +204,27 @@ def test_language_scores_prefer_texts_like_the_target(spark, empty):
     assert len(scores) == 41 and scores[1] > 0 > scores[2] and scores[40] == 0
 
 
+def test_language_losses_count_every_bigram(spark):
+    texts = ["the cat sat on the mat", "a dog ran to the cat", "one more line, seen once"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = bpe.rank_file()
+    own = bpe.tokenizer(vocabulary)
+    wanted = ["a new text of rare words", "one more line"]  # the first isn't in the background
+    target = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    size = max(bpe.read_ranks(vocabulary).values()) + 1
+
+    def loss(text, corpus):
+        pairs = [p for t in corpus for p in language_model.pairs_of(own.encode_ordinary(t), own.n_vocab).tolist()]
+        both, before, token = Counter(pairs), Counter(p >> 32 for p in pairs), Counter(p & 0xFFFFFFFF for p in pairs)
+        asked = language_model.pairs_of(own.encode_ordinary(text), own.n_vocab).tolist()
+        prior = lambda p: language_model.PRIOR * (token[p & 0xFFFFFFFF] + 1) / (len(pairs) + size)
+        return -np.mean([np.log((both[p] + prior(p)) / (before[p >> 32] + language_model.PRIOR)) for p in asked])
+
+    for r in language_model.score(documents, target, vocabulary).collect():
+        assert r.background_loss == pytest.approx(loss(texts[r.doc_id], texts))
+        assert r.target_loss == pytest.approx(loss(texts[r.doc_id], wanted))
+
+
 def test_toxic_words_are_found_with_letters_put_in(spark):
     rng = random.Random(1)  # harmless and insulting words are made up
     usual = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(400)]
