@@ -4,11 +4,12 @@ The text of a page is cut into blocks, each with the path of tags from the root
 it. For every path, text length and punctuation per block are averaged over the page:
 paragraphs of an article share a path and are long and punctuated, menus share one and are
 not. Both ratios are smoothed over neighbouring blocks, multiplied, and compared with the
-page's own mean. The blocks above it are content nodes; the element that holds nearly all
-of their weight is the article, and every block in it belongs to the text.
+page's own mean. The blocks above it are content nodes; the smallest element that holds all
+of them is the article, and every block in it belongs to the text, as do headings and
+paragraphs that stand beside it.
 
 Elements that are never part of an article (scripts, forms, menus, adverts and so on) are
-left out by tag, role, class or id wherever they stand.
+left out by tag, role, class or id, unless the article itself is in them.
 
 Defined results: null, empty or text-free pages give an empty text; markup that is not
 closed or wrongly nested is read as browsers do in the common cases; other columns are
@@ -37,7 +38,10 @@ _NEVER = frozenset(
     "aside button canvas dialog footer form head iframe input label math menu nav noscript object option script "
     "select style svg template textarea title".split()
 )
+#: Of these, the ones that a page may wrap its article in.
+_WRAPPERS = frozenset("aside dialog footer form header menu nav".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark what is not the article.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -61,8 +65,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：…]")
 class _Page(HTMLParser):
     """Blocks of a page: text, tag path, and the elements around each."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        """``wrappers`` are the numbers of elements that aren't left out whatever their marks."""
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.marked: dict[int, bool] = {}  # elements left out for their own sake: may it wrap an article
+        self.hidden: dict[int, int] = defaultdict(int)  # length of the sentences left out in each element
         self.open: list[tuple[str, int, bool]] = []  # tag, element number, left out
         self.parents: list[int] = []
         self.tags: list[str] = []
@@ -103,10 +111,14 @@ class _Page(HTMLParser):
         if tag in _VOID:
             self.handle_data(" ")
             return
-        out = bool(self.open) and self.open[-1][2] or self._left_out(tag, attrs)
+        number = len(self.tags)
+        own = number not in self.wrappers and self._left_out(tag, attrs)
+        if own:
+            self.marked[number] = tag in _WRAPPERS or tag not in _NEVER
+        out = bool(self.open) and self.open[-1][2] or own
         self.parents.append(self.open[-1][1] if self.open else -1)
         self.tags.append(tag)
-        self.open.append((tag, len(self.tags) - 1, out))
+        self.open.append((tag, number, out))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -122,6 +134,8 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][2]:
+            if _PUNCTUATION.search(data):
+                self.hidden[self.open[-1][1]] += len(data)
             return
         if not self.pieces or self.pieces[0].isspace():
             self.at = ("/".join(t for t, _, _ in self.open), self.open[-1][1] if self.open else -1)
@@ -153,35 +167,66 @@ def _weights(blocks: list[tuple[str, str, int]]) -> list[float]:
     return [len(text) if score >= least else 0 for (text, _, _), score in zip(blocks, fused)]
 
 
-def main_text(html: str, share: float = 0.9) -> str:
+def _wrappers(page: _Page) -> frozenset[int]:
+    """Elements left out although they hold the article or most of the page's sentences."""
+    if not any(page.marked.values()) or any(not _ARTICLE.isdisjoint(path.split("/")) for _, path, _ in page.blocks):
+        return frozenset()
+    length = [page.hidden.get(e, 0) for e in range(len(page.tags))]
+    article = [tag in _ARTICLE for tag in page.tags]
+    # children have larger numbers than their parents
+    for e in range(len(page.tags) - 1, -1, -1):
+        if not page.marked.get(e, True):
+            length[e], article[e] = 0, False  # scripts and the like have no text of the page
+        if (parent := page.parents[e]) >= 0:
+            length[parent] += length[e]
+            article[parent] |= article[e]
+    shown = sum(len(text) for text, _, _ in page.blocks if _PUNCTUATION.search(text))
+    hidden = sum(n for n, parent in zip(length, page.parents) if parent < 0)
+    if any(article[e] for e in page.marked):
+        return frozenset(e for e in page.marked if article[e])
+    menus = ("footer", "menu", "nav")
+    return frozenset(e for e in page.marked if page.tags[e] not in menus and 2 * length[e] > shown + hidden)
+
+
+def main_text(html: str) -> str:
     """The article of a page, one block a line."""
     page = _Page()
     page.feed(html)
     page.end()
+    if wrappers := _wrappers(page):
+        page = _Page(wrappers)
+        page.feed(html)
+        page.end()
     if not page.blocks:
         return ""
     weights = _weights(page.blocks)
-    held: dict[int, float] = defaultdict(float)
+    nodes: dict[int, int] = defaultdict(int)
     for (_, _, element), weight in zip(page.blocks, weights):
-        while element >= 0:
-            held[element] += weight
+        while weight and element >= 0:
+            nodes[element] += 1
             element = page.parents[element]
-    # children have larger numbers than their parents
-    containers = _BLOCKS - {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote"}
-    holding = [e for e, w in held.items() if page.tags[e] in containers and w >= share * sum(weights)]
-    article = element = max(holding, default=-1)
+    containers = _BLOCKS - _HEADINGS - {"p", "li", "pre", "blockquote"}
+    content = sum(weight > 0 for weight in weights)
+    article = element = max((e for e, n in nodes.items() if page.tags[e] in containers and n == content), default=-1)
+    around = set()
     while element >= 0:
         if page.tags[element] in _ARTICLE:
-            article = element
+            article, around = element, set()
             break
         element = page.parents[element]
-
-    def inside(element: int) -> bool:
-        while element > article:
+        around.add(element)
+
+    def belongs(element: int) -> bool:
+        tag, title = "", False
+        while element != article and element not in around:
+            if element < 0:
+                return False
+            tag = page.tags[element]
+            title |= tag == "h1"
             element = page.parents[element]
-        return element == article
+        return element == article or title or tag in _HEADINGS or tag == "p" or tag not in _BLOCKS
 
-    return "\n".join(text for text, _, element in page.blocks if article < 0 or inside(element))
+    return "\n".join(text for text, _, element in page.blocks if article < 0 or belongs(element))
 
 
 def article_text(html: Column) -> Column:

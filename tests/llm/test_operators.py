@@ -195,6 +195,26 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert extraction.main_text("") == "" and extraction.main_text("plain") == "plain"
 
 
+def test_main_text_keeps_headline_and_intro_beside_the_body():
+    body = "".join(f"<p>Long sentence number {i}, with signs, and so on, until it ends here.</p>" for i in range(9))
+    page = f"<body><ul><li>Menu</ul><div><h1>Headline</h1><p>intro</p><div>{body}</div></div></body>"
+    lines = extraction.main_text(page).split("\n")
+    assert lines[:2] == ["Headline", "intro"] and len(lines) == 11
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'><article>{}</article><div class='sidebar'>More</div></div>",
+        "<form><script>a, b.</script><div>{}</div><nav>Menu</nav></form>",
+    ],
+)
+def test_marks_do_not_remove_what_wraps_the_article(page):
+    body = "<p>First sentence, with signs.</p><p>Second one, with more.</p>"
+    text = "First sentence, with signs.\nSecond one, with more."
+    assert extraction.main_text(page.format(body)) == text
+
+
 def test_language_scores_prefer_texts_like_the_target(spark, empty):
     rows = [(i, "the cat sat on the mat " * 5 if i % 2 else "zq xv jk qq " * 5) for i in range(40)] + [(40, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
