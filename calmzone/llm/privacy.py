@@ -9,8 +9,13 @@ information a word discloses,
 
 which is 1 for a word found only beside the entity and 0 for one that is independent of
 it. Words that disclose ``remove_at`` or more are removed, those from ``generalise_at``
-on are replaced by what they are: a number, a name, a word. Only words seen near an entity
-in ``support`` different surroundings count, so that copies of one passage prove nothing.
+on are replaced by what they are: a number, a name, a word. Words count wherever they stand
+in a document with the entity.
+
+Most entities occur once, which says nothing about single words. All entities of a kind are
+therefore also counted together, and P(kind | word) is drawn towards P(kind) the more, the
+fewer the surroundings it was seen in. An entity counts by itself too with words that share
+``support`` different surroundings of it. Copies of one passage thus prove nothing.
 
 Defined results: a null or empty text has no spans; other columns are kept, and
 columns with the names of the outputs are replaced. Positions count code points and ends
@@ -107,14 +112,12 @@ def find(text: Column) -> Column:
     return spans.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def _beside(text: Column, spans: Column, words: int) -> Column:
-    """Entities of a text and the words around each mention, with a hash of them."""
-    kind = pa.list_(
-        pa.struct([("entity", pa.string()), ("around", pa.int64()), ("words", pa.list_(pa.string()))])
-    )
+def _mentions(text: Column, spans: Column, words: int) -> Column:
+    """Entities of a text with their kinds and a hash of the words around each mention."""
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("entity", pa.string()), ("around", pa.int64())]))
 
-    @F.arrow_udf("array<struct<entity:string,around:long,words:array<string>>>")
-    def beside(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<struct<kind:string,entity:string,around:long>>")
+    def mentions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         from xxhash import xxh64_intdigest
 
         for texts, found in batches:
@@ -122,13 +125,13 @@ def _beside(text: Column, spans: Column, words: int) -> Column:
             for text, spans in zip(texts, found):
                 text, own = text.as_py(), []
                 for span in spans.as_py():
-                    near = surroundings(text, span["start"], span["end"], words)
-                    around = xxh64_intdigest(" ".join(near)) >> 1
-                    own.append({"entity": text[span["start"] : span["end"]], "around": around, "words": near})
+                    near = " ".join(surroundings(text, span["start"], span["end"], words))
+                    entity = text[span["start"] : span["end"]]
+                    own.append({"kind": span["kind"], "entity": entity, "around": xxh64_intdigest(near) >> 1})
                 rows.append(own)
             yield pa.array(rows, kind)
 
-    return beside(text, spans)
+    return mentions(text, spans)
 
 
 def _words(text: Column) -> Column:
@@ -152,35 +155,60 @@ def disclosing_words(
     largest share.
     """
     holding = documents.filter(F.size(spans) > 0).select(F.col(column).alias("text"), F.col(spans).alias("spans"))
-    mentions = materialize(
+    held = materialize(
         holding.select(
             F.monotonically_increasing_id().alias("document"),
-            F.explode(_beside(F.col("text"), F.col("spans"), words)).alias("mention"),
-        ).select("document", "mention.*")
+            _words(F.col("text")).alias("words"),
+            _mentions(F.col("text"), F.col("spans"), words).alias("mentions"),
+        )
+    )
+    # each entity by itself (no kind) and all of its kind together (no entity)
+    alone = F.struct(F.lit("").alias("kind"), F.col("mention.entity").alias("entity"))
+    pooled = F.struct(F.col("mention.kind").alias("kind"), F.lit("").alias("entity"))
+    mentions = materialize(
+        held.select("document", F.explode("mentions").alias("mention"))
+        .select("document", "mention.around", F.explode(F.array(alone, pooled)).alias("of"))
+        .groupBy("document", "of.kind", "of.entity")
+        .agg(F.min("around").alias("around"))
     )
-    beside = mentions.select("document", "entity", "around", F.explode("words").alias("word"))
+    enough = (F.col("kind") != "") | (F.col("places") >= support)
+    entities = (
+        mentions.groupBy("kind", "entity")
+        .agg(F.count(F.lit(1)).alias("with_entity"), F.count_distinct("around").alias("places"))
+        .filter(enough)
+        .drop("places")
+    )
+    total = documents.count()
+
+    def share(with_word: Column) -> Column:
+        prior = F.col("with_entity") / total
+        given = F.least(F.lit(1.0), F.col("together") / with_word)
+        drawn = (given * F.col("places") + support * prior) / (F.col("places") + support)
+        information = -F.log(prior)
+        revealed = F.log(F.when(F.col("kind") != "", drawn).otherwise(given)) + information
+        return F.when(information > 0, revealed / information).otherwise(F.lit(0.0))
+
     together = materialize(
-        beside.groupBy("entity", "word")
-        .agg(F.count_distinct("around").alias("places"), F.count_distinct("document").alias("together"))
-        .filter(F.col("places") >= support)
+        mentions.join(broadcast_if_small(entities), ["kind", "entity"])
+        .join(held.select("document", "words"), "document")
+        .select("kind", "entity", "with_entity", "around", F.explode("words").alias("word"))
+        .filter("word != ''")
+        .groupBy("kind", "entity", "with_entity", "word")
+        .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("around").alias("places"))
+        # a word has its largest share if it is in no other document
+        .filter(enough & (share(F.col("together")) >= generalise_at))
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
     asked = broadcast_if_small(together.select("word").distinct())
-    total = documents.count()
     seen = (
         documents.select(F.explode(_words(F.coalesce(F.col(column), F.lit("")))).alias("word"))
         .join(asked, "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("with_word"))
     )
-    information = -F.log(F.col("with_entity") / total)
-    revealed = F.log(F.least(F.lit(1.0), F.col("together") / F.col("with_word"))) + information
-    share = F.when(information > 0, revealed / information).otherwise(F.lit(0.0))
     return (
-        together.join(entities, "entity")
-        .join(seen, "word")
+        together.join(seen, "word")
         .groupBy("word")
-        .agg(F.max(share).alias("share"))
+        .agg(F.max(share(F.col("with_word"))).alias("share"))
         .filter(F.col("share") >= generalise_at)
         .withColumn("action", F.when(F.col("share") >= remove_at, "remove").otherwise("generalise"))
     )

@@ -184,6 +184,17 @@ def test_personal_data_and_a_disclosing_word(spark):
     assert clean[10] == texts[10] and clean[205] is None and clean[206] == ""
 
 
+def test_words_disclose_entities_that_occur_once(spark):
+    # addresses are made up
+    far = " ".join(["plain filler words"] * 10)
+    texts = [f"Zanzibarov {far} once{i} user{i}@mail.example.com end{i}" for i in range(12)]
+    texts += [f"{far} nothing to see here"] * 300
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = privacy.disclosing_words(rows.withColumn("spans", privacy.find(F.col("text"))))
+    words = {r.word for r in found.collect()}
+    assert "Zanzibarov" in words and not words & {"plain", "filler", "once1", "end1"}
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><nav><a>Menu</a></nav>"
