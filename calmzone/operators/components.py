@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calmzone.session import materialize
+from calmzone.session import discard, stored
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -69,23 +69,24 @@ def connected_components(
     ``edges`` holds undirected links ``src - dst`` (self loops allowed);
     ``nodes`` (a ``node`` column) adds nodes that may have no link. The
     component is the smallest node id of its connected part. Each round's
-    edge list is materialized (reliable checkpoint when the session names a
-    checkpoint folder), so lineage stays one round deep.
+    edge list is written out and read back, so lineage stays one round deep and
+    every round is planned from the true size of the edges.
     """
     # written once as given: inputs built from unions of many branches are
     # planned on their own, before the rounds filter and regroup them
-    raw = materialize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    spark = edges.sparkSession
+    raw, _ = stored(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")), "links")
     ends = raw.select(F.col("u").alias("node")).unionByName(raw.select(F.col("v").alias("node")))
     if nodes is not None:
         ends = ends.unionByName(nodes.select("node"))
     nodes = ends.distinct()
-    current = materialize(_oriented(raw))
+    current, folder = stored(_oriented(raw), "links")
     previous = _signature(current)
     while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        sig = _signature(nxt)
-        current.unpersist()
-        current = nxt
+        current, done = stored(_small_star(_large_star(current)), "links")
+        discard(spark, folder)
+        folder = done
+        sig = _signature(current)
         if sig == previous:
             break
         previous = sig

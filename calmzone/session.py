@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +56,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def stored(df: DataFrame, job: str = "rows") -> tuple[DataFrame, str]:
+    """``df`` written as Parquet in a folder of its own and read back, and that folder.
+
+    Unlike a checkpoint, the rows read back carry the true size of their files. Loops that
+    join a table with itself in each round need this: a checkpoint keeps the estimate of the
+    plan behind it, a product of its inputs, which then grows beyond all bounds.
+    """
+    spark = df.sparkSession
+    folder = job_folder(spark, job, uuid.uuid4().hex)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`stored` wrote and that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def files_key(spark: SparkSession, folder: str) -> str:
     """Names, sizes and times of all files in a folder: changes whenever its data do."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -66,13 +88,16 @@ def files_key(spark: SparkSession, folder: str) -> str:
 
 def job_folder(spark: SparkSession, job: str, key: str) -> str:
     """A folder for a job's outputs and progress, under the shared
-    checkpoint folder the session names (or its warehouse folder).
+    checkpoint folder the session names.
 
     The same job on the same input always gets the same folder, so a second
-    run resumes the first.
+    run resumes the first. A session on one machine may leave the folder unset and
+    then uses its warehouse; a cluster must name it, as its machines share no other.
     """
-    import hashlib
-
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{root.rstrip('/')}/calmzone-{job}-{tag}"
