@@ -2,7 +2,8 @@
 
 Each function takes (spark, folder) and reads ``<folder>/<table>.parquet``:
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from calmzone.llm import (
     sharding,
     simhash,
     toxicity,
+    winnowing,
 )
 from calmzone.llm.sizes import broadcast_if_small
 from calmzone.session import job_folder, materialize
@@ -162,6 +164,22 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(documents, target, bpe.rank_file(name="byte_bpe_50k.tiktoken"))
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is taken from benchmark items, and from which."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    found = winnowing.shared_passages(documents, read(spark, folder, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
 # Stages of a corpus pipeline: (spark, documents so far, folder) -> documents left.
 
 
