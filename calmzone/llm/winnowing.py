@@ -45,16 +45,14 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
 def _runs(values: Column, length: int, merge: Callable[[Column, Column], Column]) -> Column:
     """For each place, the values of ``length`` places from there on merged into one.
 
-    Runs double in length at each step. The last ``length - 1`` places run past the end
+    A run is made of two overlapping ones of half its length. The last ``length - 1`` places run past the end
     and hold no meaningful value.
     """
-    span = 1
-    while span < length:
-        step = min(span, length - span)
-        shifted = lambda a, step=step: F.zip_with(a, F.slice(a, step + 1, F.greatest(F.size(a), F.lit(1))), merge)
-        values = _let(values, shifted)
-        span += step
-    return values
+    if length == 1:
+        return values
+    half = (length + 1) // 2
+    later = lambda a: F.slice(a, length - half + 1, F.greatest(F.size(a), F.lit(1)))
+    return _let(_runs(values, half, merge), lambda a: F.zip_with(a, later(a), merge))
 
 
 def _marks(hashes: Column, length: int, gram: int) -> Column:
