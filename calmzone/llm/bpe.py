@@ -89,21 +89,20 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class ByteCodec:
-    """Encoder and decoder of one vocabulary.
+    """Encoder of one vocabulary.
 
     The ids of up to ``entries`` matches of at most ``longest`` characters are
     remembered, since most are words that come again; when the store is full it
     starts anew. Neither bound changes a result.
     """
 
-    def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN, entries: int = 400_000, longest: int = 48):
+    def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN, entries: int = 100_000, longest: int = 48):
         import regex
         import sentencepiece
 
         self.ranks = read_ranks(content)
         pieces = sorted(self.ranks, key=self.ranks.__getitem__)
         self.ids = np.array([self.ranks[p] for p in pieces], "<u4")
-        self.bytes_of = {self.ranks[p]: p for p in pieces}
         self.split = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self.to_chars = str.maketrans({b: c for b, c in enumerate(byte_characters())})
@@ -133,9 +132,6 @@ class ByteCodec:
             self.known = {}
         return packed
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def codec(content: bytes, pattern: str = SPLIT_PATTERN) -> ByteCodec:
@@ -143,6 +139,12 @@ def codec(content: bytes, pattern: str = SPLIT_PATTERN) -> ByteCodec:
     return ByteCodec(content, pattern)
 
 
+@lru_cache(maxsize=2)
+def bytes_by_id(content: bytes) -> dict[int, bytes]:
+    """The byte string of each id, all that decoding needs."""
+    return {rank: piece for piece, rank in read_ranks(content).items()}
+
+
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: bytes):
     """Tokenizer of a vocabulary for operators that only need ids, built once in each worker."""
@@ -172,9 +174,10 @@ def decode_ids(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(vocabulary)
+        piece = bytes_by_id(vocabulary).__getitem__
         for batch in batches:
-            yield pa.array([own.decode(x or []) for x in (v.as_py() for v in batch)], pa.binary())
+            listed = (v.values.to_numpy().tolist() if v.is_valid else () for v in batch)
+            yield pa.array([b"".join(map(piece, ids)) for ids in listed], pa.binary())
 
     return content(ids)
 

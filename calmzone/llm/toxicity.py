@@ -99,8 +99,11 @@ class Model:
         return np.bincount(owner[known], (weight * self.weights[at])[known], len(words)) + self.constant
 
 
-def _against(words: Sequence[str], marks: Sequence[str], portion: int = 4000) -> np.ndarray:
-    """Kernel values of each word with each landmark."""
+def _against(words: Sequence[str], marks: Sequence[str], portion: int = 200) -> np.ndarray:
+    """Kernel values of each word with each landmark.
+
+    A portion of words needs memory for all its sequences times all landmarks.
+    """
     owner, value, weight = sequences(marks)
     hashes, column = np.unique(value, return_inverse=True)
     features = np.zeros((len(hashes), len(marks)), "f4")
