@@ -16,7 +16,7 @@ from calmzone.functions import planar as P
 from calmzone.functions import rules as R
 from calmzone.functions.rules import REFERENCE_RULES
 from calmzone.functions.timeutil import utc_date
-from calmzone.operators import clusters, grid, proximity, regions
+from calmzone.operators import areas, clusters, grid, proximity, regions
 from calmzone.operators.intervals import merge_intervals
 from calmzone.operators.proximity import PAIR_KEY
 from calmzone.plans.layer_reports import valid_windows, window_join
@@ -169,6 +169,21 @@ def close_gaps(spark: SparkSession, base: str) -> DataFrame:
     return close_gaps_of(run_for(spark, base))
 
 
+def zone_areas_of(run: ZoningRun, spacing: float = 5.0, cell: float = 200.0) -> DataFrame:
+    """The gap-closing mask as one polygon with holes per separate area.
+
+    Scanlines ``spacing`` metres apart put every edge within half of that of the mask's.
+    """
+    intervals = materialize(regions.scan_intervals(run.seeds, run.boundary, run.rules, spacing, cell))
+    strips = materialize(areas.supported_strips(intervals))
+    return areas.polygons_of_strips(strips, spacing, srid=run.rules.metric_srid)
+
+
+def zone_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Closed polygons of the gap-closing mask, one per separate zone area."""
+    return zone_areas_of(run_for(spark, base))
+
+
 def near_trigger_flags_of(run: ZoningRun) -> DataFrame:
     counts = run.pairs.groupBy(F.col("road_fid").alias("fid")).agg(
         F.sum(F.when(F.col("type") == R.SOCIAL, 1).otherwise(0)).cast("long").alias("n_social"),
