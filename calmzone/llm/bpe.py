@@ -14,6 +14,7 @@ columns are kept, and an existing column of the output's name is replaced.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import struct
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
-    """Content of a rank file in ``folder`` (by default the one TOKENIZER_DIR names)."""
+    """Content of a vocabulary file in ``folder`` (by default the one TOKENIZER_DIR names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
@@ -145,13 +146,25 @@ def bytes_by_id(content: bytes) -> dict[int, bytes]:
     return {rank: piece for piece, rank in read_ranks(content).items()}
 
 
+def read_tokenizer_file(content: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ranks and special tokens of a byte-level BPE vocabulary in JSON."""
+    found = json.loads(content)
+    special = {t["content"]: t["id"] for t in found["added_tokens"]}
+    byte = {c: b for b, c in enumerate(byte_characters())}
+    vocabulary = found["model"]["vocab"]
+    return {bytes(map(byte.__getitem__, p)): i for p, i in vocabulary.items() if p not in special}, special
+
+
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: bytes):
-    """Tokenizer of a vocabulary for operators that only need ids, built once in each worker."""
+    """Tokenizer for operators that only need ids, built once in each worker.
+
+    ``vocabulary`` is a rank file, or a JSON file that may also name special tokens.
+    """
     import tiktoken
 
-    ranks = read_ranks(vocabulary)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks, special = read_tokenizer_file(vocabulary) if vocabulary[:1] == b"{" else (read_ranks(vocabulary), {})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_text(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -42,13 +42,19 @@ _NEVER = frozenset(
 _WRAPPERS = frozenset("aside dialog footer form header menu nav".split())
 _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in a class, id or role that mark what is not the article.
+#: Words of a class, id or role that mark what is not the article. A name counts if it is
+#: made of such words and of places alone: "comment-list" does, "related-work" doesn't.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies consent disqus footer form gdpr masthead menu modal nav navbar navigation newsletter "
     "notice notices popup promo promoted related replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that only say where or how a marked element stands.
+_PLACES = frozenset(
+    "area bar block bottom box container content global header inner item items left link links list main outer "
+    "page panel right section site slot top unit wrap wrapper".split()
+)
 #: A start tag closes these if they are open within the given container.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -97,10 +103,11 @@ class _Page(HTMLParser):
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in _NEVER or tag == "header" and not any(t in _ARTICLE for t, _, _ in self.open):
             return True
-        if tag in _ARTICLE or tag in ("html", "body"):
+        if tag in _ARTICLE or tag in _HEADINGS or tag in ("html", "body"):
             return False
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        return bool(names) and any(part.lower() in _MARKS for part in _NAME_PARTS.findall(names))
+        names = [name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split()]
+        parts = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names]
+        return any(found & _MARKS and found <= _MARKS | _PLACES for found in parts)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:

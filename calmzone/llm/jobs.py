@@ -89,7 +89,7 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> Dat
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Pieces of documents with the sequence and offset that each is packed at."""
-    vocabulary = bpe.rank_file(name="byte_bpe_50k.tiktoken")
+    vocabulary = bpe.rank_file(name="byte_bpe_50k.json")
     pieces = packing.cut(documents.select("doc_id", "text"), vocabulary)
     return packing.pack(
         pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")

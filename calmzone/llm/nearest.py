@@ -4,7 +4,9 @@ On a sample of the vectors, the graph of nearest neighbours is cut into parts of
 size with few edges between them. A small classifier learns from a vector which parts its
 neighbours lie in. Every vector of the table is stored under its most probable part; a
 query is sent to the several most probable ones, as many as the sample shows are needed,
-and compared there with all vectors by exact inner product.
+and compared there with all vectors by exact inner product. The most probable part is
+searched first; the others return only vectors at least as near as the last one kept there,
+so what is returned grows with the queries and not with the parts.
 
 Parts are split into blocks of bounded size, of rows and of queries, so no task depends on
 how vectors are spread. Equal vectors are compared once: of each, the k + 1 smallest ids are
@@ -169,11 +171,13 @@ def _nearest_in_block(k: int):
         x, ids = _matrix(rows["near"]), rows["ids"].combine_chunks()
         first = np.array([i[0].as_py() for i in ids])
         numbers, q = queries["query"].to_numpy(), _matrix(queries["wanted"])
+        bounds = queries["least"].to_numpy()
         query, chosen, score = [], [], []
         for start in range(0, len(q), 500):
-            for number, scores in zip(numbers[start : start + 500], q[start : start + 500] @ x.T):
+            part = slice(start, start + 500)
+            for number, enough, scores in zip(numbers[part], bounds[part], q[part] @ x.T):
                 least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-                at = np.flatnonzero(scores >= least)
+                at = np.flatnonzero(scores >= max(least, enough))
                 at = at[np.lexsort((first[at], -scores[at]))][:k]
                 query.append(np.full(len(at), number))
                 chosen.append(at)
@@ -184,6 +188,26 @@ def _nearest_in_block(k: int):
     return best
 
 
+def _compared(stored: DataFrame, sent: DataFrame, k: int, block: int) -> DataFrame:
+    """``query, ids, score``: the best ``k`` of each part for the queries sent to it, none below their ``least``.
+
+    A part's rows and queries are dealt into blocks; each pair of blocks is one group.
+    """
+    count = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+    blocks = F.broadcast(materialize(count(stored, "row_blocks").join(count(sent, "query_blocks"), "part")))
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    own = lambda value, name: F.pmod(F.xxhash64(value), F.col(name)).cast("int")
+    left = stored.join(blocks, "part").select(
+        "part", own("vector", "row_blocks").alias("r"), every("query_blocks").alias("q"), "ids", F.col("vector").alias("near")
+    )
+    right = sent.join(blocks, "part").select(
+        "part", every("row_blocks").alias("r"), own("query", "query_blocks").alias("q"), "query", F.col("vector").alias("wanted"), "least"
+    )
+    keys = ["part", "r", "q"]
+    both = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return both.applyInArrow(_nearest_in_block(k), "query long, ids array<long>, score double")
+
+
 def search(
     vectors: DataFrame,
     queries: Column,
@@ -221,26 +245,19 @@ def search(
         rows.filter("asks").groupBy("vector").agg(F.min("id").alias("query")).select("query", "vector")
     )
     stored = materialize(distinct.withColumn("part", F.get(_routed(F.col("vector"), router, 1), F.lit(0))))
-    sent = materialize(asked.withColumn("part", F.explode(_routed(F.col("vector"), router, router.probes))))
-    # a part's rows and queries are dealt into blocks; each pair of blocks is one group
-    count = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
-    blocks = F.broadcast(materialize(count(stored, "row_blocks").join(count(sent, "query_blocks"), "part")))
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    own = lambda value, name: F.pmod(F.xxhash64(value), F.col(name)).cast("int")
-    left = stored.join(blocks, "part").select(
-        "part", own("vector", "row_blocks").alias("r"), every("query_blocks").alias("q"), "ids", F.col("vector").alias("near")
-    )
-    right = sent.join(blocks, "part").select(
-        "part", every("row_blocks").alias("r"), own("query", "query_blocks").alias("q"), "query", F.col("vector").alias("wanted")
-    )
-    keys = ["part", "r", "q"]
-    found = (
-        left.groupBy(*keys)
-        .cogroup(right.groupBy(*keys))
-        .applyInArrow(_nearest_in_block(k + 1), "query long, ids array<long>, score double")
-    )
+    routes = F.posexplode(_routed(F.col("vector"), router, router.probes)).alias("probe", "part")
+    sent = materialize(asked.select("query", "vector", routes))
     order = [F.desc("score"), F.get("ids", F.lit(0))]
-    best = found.withColumn("at", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
+    place = F.row_number().over(Window.partitionBy("query").orderBy(*order))
+    first = F.col("probe") == 0
+    near = _compared(stored, sent.filter(first).withColumn("least", F.lit(float("-inf"))), k + 1, block)
+    near = materialize(near.withColumn("at", place).filter(F.col("at") <= k + 1).drop("at"))
+    # a query that found fewer than it needs takes all from the other parts
+    bound = near.groupBy("query").agg(F.when(F.count(F.lit(1)) > k, F.min("score")).alias("bound"))
+    least = F.coalesce("bound", F.lit(float("-inf"))).alias("least")
+    others = sent.filter(~first).join(bound, "query", "left").select("query", "vector", "part", least)
+    found = near.unionByName(_compared(stored, others, k + 1, block))
+    best = found.withColumn("at", place)
     merged = best.filter(F.col("at") <= k + 1).select("query", "score", F.explode("ids").alias("vec_id"))
     # equal query vectors were searched once; each leaves out its own id
     twins = rows.filter("asks").join(asked, "vector").select(F.col("id").alias("query_id"), "query")

@@ -6,7 +6,8 @@ each group is packed on its own by first-fit decreasing: the longest piece first
 each into the first sequence that has room. A tournament tree over the room left
 in each sequence finds that one in logarithmic time.
 
-Defined results: a null or empty document is a single end token; a piece longer
+Defined results: the name of a special token of the vocabulary within a text is that
+token; a null or empty document is a single end token; a piece longer
 than a sequence has a sequence of its own; an empty table gives no sequences. Other
 columns are kept; columns with the names of the outputs are replaced.
 """
@@ -14,6 +15,7 @@ columns are kept; columns with the names of the outputs are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ def token_pieces(text: Column, vocabulary: bytes, capacity: int = 1024, end_toke
 
     @F.arrow_udf(PIECES)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = partial(tokenizer(vocabulary).encode, allowed_special="all")
         for batch in batches:
             found, starts, lengths = [], [], []
             for part in portions(batch):
