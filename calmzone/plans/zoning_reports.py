@@ -289,7 +289,12 @@ def facilities_without_candidate(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- mask and result
 
 def zone_candidates_of(run: ZoningRun) -> DataFrame:
-    return run.candidates.select("fid", "osm_id", "highway", "inside_m", "road_m", F.col("n_parts").cast("int"))
+    columns = ["fid", "osm_id", "highway", "inside_m", "road_m", F.col("n_parts").cast("int").alias("n_parts")]
+    # a residential road is in the mask even if all its vertices are one point
+    streets = run.edges.filter(F.col("highway") == run.rules.residential_class)
+    points = streets.groupBy("fid", "osm_id", "highway").agg(F.max("m1").alias("road_m")).filter("road_m = 0")
+    points = points.withColumns({"inside_m": F.lit(0.0), "n_parts": F.lit(0)})
+    return run.candidates.select(*columns).unionByName(points.select(*columns))
 
 
 def zone_candidates(spark: SparkSession, base: str) -> DataFrame:
