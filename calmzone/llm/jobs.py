@@ -24,7 +24,6 @@ from calmzone.llm import (
     resampling,
     sharding,
     simhash,
-    spelling,
     toxicity,
     winnowing,
 )
@@ -188,25 +187,6 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_features", "weight", "score", "rank")
 
 
-def _with_slips(documents: DataFrame, every: int = 31) -> DataFrame:
-    """Letter runs of all documents as ``word``, where about one in ``every`` lacks a letter.
-
-    Real texts hold such slips; here the hash of document and run decides which run has one
-    and at which letter, so that variants are spread evenly and known.
-    """
-    runs = documents.select("doc_id", F.explode(spelling.letter_runs(F.col("text"))).alias("run"))
-    runs = runs.filter(F.char_length("run") >= 7)
-    chance = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("run")))
-    at = (chance % F.char_length("run")).cast("int")
-    without = F.concat(F.substring(F.col("run"), F.lit(1), at), F.substring(F.col("run"), at + 2, F.char_length("run")))
-    return runs.select(F.when(chance % every == 0, without).otherwise(F.col("run")).alias("word"))
-
-
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of all documents with the common word that each is a variant of."""
-    return spelling.group_variants(spelling.vocabulary(_with_slips(read(spark, folder, "documents"))))
-
-
 # Stages of a corpus pipeline: (spark, documents so far, folder) -> documents left.
 
 

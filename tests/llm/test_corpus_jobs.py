@@ -9,8 +9,9 @@ from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
-from calmzone.llm import bpe, extraction, jobs
+from calmzone.llm import bpe, extraction, jobs, spelling
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 rng = random.Random(4)
@@ -105,17 +106,14 @@ def _apart(a, b):
 
 def test_spelling_variants_equal_comparing_all_words(spark, tables):
     counts = Counter()
-    for i, text in enumerate(TEXTS):
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = run.translate(LOWER)
-            h = crc32(f"{i}:{run}".encode())
-            at = h % len(run) if h % 31 == 0 else len(run)
-            counts[run[:at] + run[at + 1 :]] += 1
+    for text in TEXTS:
+        counts.update(run.translate(LOWER) for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     words = {w: n for w, n in counts.items() if n >= 2 and len(w) >= 7}
     near = {w: [v for v in words if _apart(w, v)] for w in words}
     best = {w: min(near[w], key=lambda v: (-words[v], v), default=None) for w in words}
     form = {w: v if v and words[v] >= 10 * words[w] else None for w, v in best.items()}
-    found = {r.word: r for r in jobs.spelling_variants(spark, tables[0]).collect()}
+    runs = lambda folder: jobs.read(spark, folder, "documents").select(F.explode(spelling.letter_runs(F.col("text"))).alias("word"))
+    found = {r.word: r for r in spelling.group_variants(spelling.vocabulary(runs(tables[0]))).collect()}
     assert found.keys() == words.keys() and any(form.values())
     for w, r in found.items():
         root = w
@@ -123,7 +121,7 @@ def test_spelling_variants_equal_comparing_all_words(spark, tables):
             root = form[root]
         assert (r.form, r.root, r.n, r.n_near) == (form[w], root, words[w], len(near[w]))
         assert r.form_n == (words[form[w]] if form[w] else None)
-    assert jobs.spelling_variants(spark, tables[1]).count() == 0
+    assert spelling.group_variants(spelling.vocabulary(runs(tables[1]))).count() == 0
 
 
 def test_packed_ids_are_those_of_the_tokenizer_file():
