@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from calmzone.functions import geometry as G
 from calmzone.functions.crs import SPHERE_RADIUS
+from calmzone.operators import grid
 from calmzone.sources import vectortile
 
 WORLD = 2 * math.pi * SPHERE_RADIUS
@@ -31,29 +32,6 @@ def _in_tiles(parts: Column, zoom: Column) -> Column:
     return G.map_points(scaled, lambda p: F.struct(onto_edge(p["x"]).alias("x"), onto_edge(p["y"]).alias("y")))
 
 
-def _crossings(a: Column, b: Column) -> Column:
-    """How far along from ``a`` to ``b`` each whole number between them lies, from 0 to 1."""
-    low, high = F.least(a, b), F.greatest(a, b)
-    whole = F.filter(F.sequence(F.ceil(low), F.floor(high)), lambda k: (k > low) & (k < high))
-    return F.transform(whole, lambda k: (k - a) / (b - a))
-
-
-def _pieces(edge: Column) -> Column:
-    """An edge with its cuts ``at``, as the stretches between them."""
-    n = F.size(edge["at"])
-    along = lambda a, b, t: a * (1 - t) + b * t
-    return F.zip_with(
-        F.slice(edge["at"], 1, n - 1),
-        F.slice(edge["at"], 2, n - 1),
-        lambda s, t: F.struct(
-            along(edge["x1"], edge["x2"], s).alias("x1"),
-            along(edge["y1"], edge["y2"], s).alias("y1"),
-            along(edge["x1"], edge["x2"], t).alias("x2"),
-            along(edge["y1"], edge["y2"], t).alias("y2"),
-        ),
-    )
-
-
 def cut_by_tile(lines: DataFrame, zooms: list[int]) -> DataFrame:
     """Each line (``geom`` in EPSG:3857) once per tile that holds some length of it.
 
@@ -64,27 +42,13 @@ def cut_by_tile(lines: DataFrame, zooms: list[int]) -> DataFrame:
     other = [c for c in lines.columns if c != "geom"]
     zoomed = lines.select("*", F.explode(F.array(*map(F.lit, zooms))).alias("zoom"))
     edges = F.flatten(F.transform(_in_tiles(F.col("geom.parts"), F.col("zoom")), G.part_edges))
-    cut = F.transform(
-        edges,
-        lambda e: e.withField(
-            "at", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), _crossings(e["x1"], e["x2"]), _crossings(e["y1"], e["y2"]))))
-        ),
-    )
-    long_enough = F.filter(F.flatten(F.transform(cut, _pieces)), lambda p: F.hypot(p["x2"] - p["x1"], p["y2"] - p["y1"]) > TOUCH)
-    middle = lambda a, b: F.floor((a + b) / 2).cast("int")
-    placed = F.transform(
-        long_enough, lambda p: F.struct(middle(p["x1"], p["x2"]).alias("x"), middle(p["y1"], p["y2"]).alias("y"), p.alias("p"))
-    )
+    cut = F.flatten(F.transform(edges, lambda e: grid.cut_at_cells(e["x1"], e["y1"], e["x2"], e["y2"], 1.0)))
+    placed = F.filter(cut, lambda p: F.hypot(p["x2"] - p["x1"], p["y2"] - p["y1"]) > TOUCH)
     rows = zoomed.select(*other, "zoom", placed.alias("placed"))
-    tiles = F.array_distinct(F.transform("placed", lambda s: F.struct(s["x"].alias("x"), s["y"].alias("y"))))
+    tiles = F.array_distinct(F.transform("placed", lambda p: F.struct(p["cx"].cast("int").alias("x"), p["cy"].cast("int").alias("y"))))
     rows = rows.select("*", F.explode(tiles).alias("tile"))
-    inside = F.filter("placed", lambda s: (s["x"] == F.col("tile.x")) & (s["y"] == F.col("tile.y")))
-    local = F.transform(
-        inside,
-        lambda s: F.struct(
-            *((s["p"][c] - F.col("tile")[c[0]]).alias(c) for c in ("x1", "y1", "x2", "y2")),
-        ),
-    )
+    inside = F.filter("placed", lambda p: (p["cx"] == F.col("tile.x")) & (p["cy"] == F.col("tile.y")))
+    local = F.transform(inside, lambda p: F.struct(*((p[c] - F.col("tile")[c[0]]).alias(c) for c in ("x1", "y1", "x2", "y2"))))
     on_map = (F.least("tile.x", "tile.y") >= 0) & (F.greatest("tile.x", "tile.y") < F.pow(F.lit(2.0), "zoom"))
     return rows.filter(on_map).select(
         *other, "zoom", F.col("tile.x").alias("tile_x"), F.col("tile.y").alias("tile_y"), local.alias("stretches")

@@ -10,9 +10,10 @@ seed segments:
    400 m) and the edges of residential roads (radius 250 m).
 2. **Boundary of the union**: each capsule is outlined by a circumscribed
    polygon (a full circle per distinct seed end point and the two sides of
-   every seed). The parts of those outline edges strictly inside some exact
-   capsule are removed by a cell join; what remains lies on or just outside
-   ``D`` and traces its boundary to well under a metre.
+   every seed). Grid cells wholly inside one capsule hold no boundary, so
+   edges there are dropped first; the parts of the others strictly inside
+   some exact capsule are removed by a cell join. What remains lies on or just
+   outside ``D`` and traces its boundary to well under a metre.
 3. **Shrink**: a road point belongs to the closing when it lies in ``D`` and
    no remaining boundary edge is within 250 m of it.
 
@@ -36,6 +37,7 @@ from calmzone.operators.proximity import part_segments
 from calmzone.session import materialize
 
 STRICT = 1e-6  # metres: "strictly inside" margin of a capsule
+COVER_CELL = 100.0  # metres: cells small enough for many to lie inside one capsule
 
 
 def _box(x1: str, y1: str, x2: str, y2: str, prefix: str) -> list[Column]:
@@ -78,16 +80,41 @@ def zone_seeds(pieces: DataFrame, edges: DataFrame, rules: ZoningRules = DEFAULT
     return piece_seeds.unionByName(road_seeds)
 
 
-def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
+def covered_cells(seeds: DataFrame, size: float = COVER_CELL) -> DataFrame:
+    """``cx, cy`` of the grid cells that lie strictly inside one capsule.
+
+    A capsule is convex, so it holds a cell when it holds the cell's four corners. The rows
+    grow with the area of the union, not with the number of capsules that lie over it.
+    """
+    boxed = seeds.select("x1", "y1", "x2", "y2", "reach", *_box("x1", "y1", "x2", "y2", "s_")).distinct()
+    cells = grid.with_cells(boxed, size, "s_", F.col("reach"))
+    inside = F.lit(True)
+    for right in (0, 1):
+        for top in (0, 1):
+            corner = ((F.col("cx") + right) * size, (F.col("cy") + top) * size)
+            away = P.point_seg_dist(*corner, F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+            inside = inside & (away < F.col("reach") - STRICT)
+    return cells.filter(inside).select("cx", "cy").distinct()
+
+
+def _outside_cover(edges: DataFrame, cover: DataFrame, size: float = COVER_CELL) -> DataFrame:
+    """Outline edges that reach into a cell not in ``cover``; the others lie inside the union."""
+    boxed = edges.select("*", *_box("bx1", "by1", "bx2", "by2", "b_"))
+    return grid.with_cells(boxed, size, "b_").join(cover, ["cx", "cy"], "left_anti").select(*edges.columns).distinct()
+
+
+def outline_edges(seeds: DataFrame, cover: DataFrame, quarter_segments: int = 16) -> DataFrame:
     """Edges of circumscribed polygons around every seed capsule.
 
     One full circle per distinct end point and radius, with vertices at
     fixed angles (so circles of neighbouring seeds coincide exactly), plus
     the two straight sides of every seed of positive length. Every edge lies
-    on or outside its own capsule. Chords wholly inside a capsule of a seed
-    ending at the same centre are dropped here already: an equi-join on the
-    centre, which removes most chords at the inner vertices of a road
-    without a cell join. Returns ``bx1, by1, bx2, by2``.
+    on or outside its own capsule. Edges within the cells of ``cover`` are
+    left out, so in a dense town only those near the union's boundary remain.
+    Chords wholly inside a capsule of a seed ending at the same centre are
+    dropped here too: an equi-join on the centre, which removes most chords
+    at the inner vertices of a road without a cell join. Returns
+    ``bx1, by1, bx2, by2``.
     """
     n = 4 * quarter_segments
     step = 2.0 * math.pi / n
@@ -115,6 +142,7 @@ def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
         (F.col("vx") + rc * F.cos(a1)).alias("bx2"),
         (F.col("vy") + rc * F.sin(a1)).alias("by2"),
     )
+    chords = materialize(_outside_cover(chords, cover))
     c = F.col
     near = chords.join(incident, ["vx", "vy"])
     covered = P.capsule_columns(
@@ -145,7 +173,7 @@ def outline_edges(seeds: DataFrame, quarter_segments: int = 16) -> DataFrame:
                 (F.col("y" + b) + off_y).alias("by2"),
             )
         )
-    return chords.unionByName(sides[0]).unionByName(sides[1])
+    return chords.unionByName(_outside_cover(sides[0].unionByName(sides[1]), cover))
 
 
 def union_boundary(seeds: DataFrame, rules: ZoningRules = DEFAULT_RULES, cell_size: float = 250.0) -> DataFrame:
@@ -156,7 +184,7 @@ def union_boundary(seeds: DataFrame, rules: ZoningRules = DEFAULT_RULES, cell_si
     metre outside the exact boundary (circumscribed outlines).
     """
     bkey = ["bx1", "by1", "bx2", "by2"]
-    outline = outline_edges(seeds, rules.quarter_segments)
+    outline = outline_edges(seeds, materialize(covered_cells(seeds)), rules.quarter_segments)
     outline = materialize(outline.select(*bkey, *_box("bx1", "by1", "bx2", "by2", "b_")))
     removers = seeds.select(
         F.col("x1").alias("rx1"),
