@@ -4,7 +4,8 @@ Node, way and relation files are read as file streams. Every micro-batch is
 summarised per (kind, id) and merged into the snapshot: the highest version
 wins (with its changeset and ts), row counts add up, and the set of versions
 seen is united, so a late lower version never replaces a higher one and a
-repeated row only raises ``rows_seen``.
+repeated row only raises ``rows_seen``. A batch rewrites only those parts of the
+stored snapshot that hold its ids.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calmzone.sources.tables import SCHEMAS
-from calmzone.session import job_folder
-from calmzone.streaming import snapshots
+from calmzone.session import files_key, job_folder
+from calmzone.streaming import buckets
 
 STREAMS = (("node", "osm_nodes"), ("way", "osm_ways"), ("relation", "osm_relations"))
 SNAPSHOT_COLUMNS = ["kind", "id", "version", "changeset", "ts", "rows_seen", "versions_seen"]
@@ -72,8 +73,7 @@ def run_latest_entities_stream(spark: SparkSession, base: str, out: str, availab
     table = f"{out.rstrip('/')}/snapshot"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        old = snapshots.current(spark, table, before=batch_id)
-        snapshots.commit(merge(old, summarise(batch)), table, batch_id)
+        buckets.update(summarise(batch), table, batch_id, "id", merge)
 
     writer = (
         entity_stream(spark, base)
@@ -85,7 +85,7 @@ def run_latest_entities_stream(spark: SparkSession, base: str, out: str, availab
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    snap = snapshots.current(spark, f"{out.rstrip('/')}/snapshot")
+    snap = buckets.read(spark, f"{out.rstrip('/')}/snapshot")
     if snap is None:
         empty = spark.createDataFrame([], "kind string, id long, top struct<version:int,changeset:long,ts:timestamp>, rows_seen long, versions array<int>")
         return snapshot_view(empty)
@@ -95,10 +95,11 @@ def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
 def latest_entities_stream(spark: SparkSession, base: str) -> DataFrame:
     """Consume the entity streams to the end and return the snapshot.
 
-    Progress and output live in the job folder for ``base``, so calling
-    again resumes: rows already consumed are neither lost nor counted twice.
+    Progress and output live in the job folder for the files in ``base``: calling
+    again resumes a run that was stopped, and replaced files are read anew. For a folder
+    that keeps growing, give :func:`run_latest_entities_stream` a folder of its own.
     """
-    out = job_folder(spark, "latest-entities-stream", base)
+    out = job_folder(spark, "latest-entities-stream", files_key(spark, base))
     query = run_latest_entities_stream(spark, base, out)
     query.awaitTermination()
     return read_snapshot(spark, out)

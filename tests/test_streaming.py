@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from calmzone.operators import entities as E
 from calmzone.plans import zoning_reports
 from calmzone.sources.tables import read_table
+from calmzone.streaming import buckets, snapshots
 from calmzone.streaming import entities as ES
 from calmzone.streaming import picks as PS
 
@@ -79,3 +80,31 @@ def test_pick_stream_reads_folders_and_late_files(spark, small_base, scratch_dir
     query = PS.pick_stream(spark, scratch_dir).writeStream.format("memory").queryName("picks_seen")
     query.trigger(availableNow=True).start().awaitTermination()
     assert spark.table("picks_seen").count() == picks.count()
+
+
+def _summaries(old, new):
+    return new if old is None else old.unionByName(new).groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, scratch_dir, monkeypatch):
+    far = 10_000_000  # ids this far apart are in different buckets
+    batch = lambda *ids: spark.createDataFrame([(i, 1) for i in ids], "id long, n long")
+    held = lambda: dict(map(tuple, buckets.read(spark, scratch_dir).collect()))
+    assert buckets.read(spark, scratch_dir) is None
+    buckets.update(batch(1, 2, far, 3 * far), scratch_dir, 0, "id", _summaries)
+    buckets.update(batch(2, 3), scratch_dir, 1, "id", _summaries)
+    assert held() == {1: 1, 2: 2, 3: 1, far: 1, 3 * far: 1}
+    assert sorted(buckets.state(spark, scratch_dir).values()) == [0, 0, 1]
+    assert len(snapshots.folders(spark, snapshots.epoch_path(f"{scratch_dir}/rows", 1))) == 1
+
+    # a stop between the rows and the switch leaves the table as it was
+    with monkeypatch.context() as stopped:
+        stopped.delattr(buckets, "_switch")
+        with pytest.raises(NameError):
+            buckets.update(batch(far), scratch_dir, 2, "id", _summaries)
+    assert held()[far] == 1
+    for _ in range(2):  # the batch runs again, and once more after it was completed
+        buckets.update(batch(far), scratch_dir, 2, "id", _summaries)
+    assert held() == {1: 1, 2: 2, 3: 1, far: 2, 3 * far: 1}
+    buckets.update(batch(), scratch_dir, 3, "id", _summaries)
+    assert len(held()) == 5
