@@ -59,7 +59,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Shard of each document, by a stored map of virtual slots that evens out bytes."""
+    """Shard of each document, by a stored map of virtual slots that evens out bytes.
+
+    The first version of the map deals the slots evenly; it is then edited for the bytes
+    that the slots turn out to hold.
+    """
     text = F.coalesce("text", F.lit(""))
     records = materialize(
         read(spark, folder, "documents").select(
@@ -69,10 +73,10 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> Dat
             sharding.slot_of("doc_id", text).alias("virtual_slot"),
         )
     )
-    load = sharding.slot_load(records)
-    slot_map = sharding.new_map(load, shards)
     stored = job_folder(spark, "slot-map", uuid.uuid4().hex)
-    sharding.store_map(spark, slot_map, stored, version=1)
+    sharding.store_map(spark, sharding.new_map({}, shards), stored, version=1)
+    load = sharding.slot_load(records)
+    slot_map = sharding.rebalance(spark, stored, load, shards, tolerance=0.001)
     placed = sharding.place_in_shard(records, load, slot_map, ["doc_id", "text_crc32"])
     return sharding.assign(placed, sharding.read_map(spark, stored)).select(
         "doc_id",

@@ -50,9 +50,8 @@ def new_map(load: Load, shards: int, slots: int = SLOTS) -> list[int]:
 
 
 def rebalanced(old: Sequence[int], load: Load, shards: int, tolerance: float = 0.01) -> list[int]:
-    """The map after moving slots until no shard holds over ``tolerance`` more
-    than the mean, or no move helps. Slots of shards that no longer exist move
-    first."""
+    """The map after moving slots until every shard is within ``tolerance`` of the mean, or
+    no move helps. Slots of shards that no longer exist move first."""
     out = list(old)
     size = [load.get(slot, (0, 0))[0] for slot in range(len(out))]
     held = [0] * shards
@@ -72,13 +71,17 @@ def rebalanced(old: Sequence[int], load: Load, shards: int, tolerance: float = 0
 
     for slot in sorted(homeless, key=lambda s: -size[s]):
         move(slot, min(range(shards), key=held.__getitem__))
-    most = (1 + tolerance) * sum(held) / shards
-    while max(held) > most:
-        heavy, light = max(range(shards), key=held.__getitem__), min(range(shards), key=held.__getitem__)
+    mean = sum(held) / shards
+    movable = set(range(shards))
+    while movable:
+        heavy, light = max(movable, key=held.__getitem__), min(range(shards), key=held.__getitem__)
+        if held[heavy] <= (1 + tolerance) * mean and held[light] >= (1 - tolerance) * mean:
+            break
         gap = held[heavy] - held[light]
         fitting = [slot for slot in own[heavy] if 0 < size[slot] < gap]
-        if not fitting:
-            break
+        if not fitting:  # such as a single slot above the mean
+            movable.remove(heavy)
+            continue
         slot = min(fitting, key=lambda s: abs(gap - 2 * size[s]))
         own[heavy].remove(slot)
         held[heavy] -= size[slot]
@@ -96,10 +99,23 @@ def read_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     """A stored version of the map, by default the latest: ``slot, shard``."""
     versions = spark.read.schema(f"{MAP_SCHEMA}, version int").parquet(folder)
     if version is None:
-        version = versions.agg(F.max("version")).first()[0]
+        version = _latest(spark, folder)
     return versions.filter(F.col("version") == version).select("slot", "shard")
 
 
+def _latest(spark: SparkSession, folder: str) -> int:
+    return spark.read.schema(f"{MAP_SCHEMA}, version int").parquet(folder).agg(F.max("version")).first()[0]
+
+
+def rebalance(spark: SparkSession, folder: str, load: Load, shards: int, tolerance: float = 0.01) -> list[int]:
+    """Edit the latest map in ``folder`` for the present load and store it as the next version."""
+    version = _latest(spark, folder)
+    old = [r["shard"] for r in read_map(spark, folder, version).orderBy("slot").collect()]
+    new = rebalanced(old, load, shards, tolerance)
+    store_map(spark, new, folder, version + 1)
+    return new
+
+
 def assign(records: DataFrame, slot_map: DataFrame, slot: str = "virtual_slot") -> DataFrame:
     """``records`` with the ``shard`` that the map gives their slot."""
     shard = slot_map.select(F.col("slot").alias("_slot"), "shard")

@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from calmzone.session import materialize
 #: Offsets of the characters of a sequence, and letters skipped.
 _SHAPES = (((0, 1, 2, 3), 0), ((0, 1, 2, 4), 1), ((0, 1, 3, 4), 1), ((0, 2, 3, 4), 1))
 _DECAY = 0.5
+#: Commonest harmless words that the first machine always sees.
+_USUAL = 2000
 _EDGES = ".,;:!?()\"'"
 #: Letters set apart by single spaces, as in a word spelled out to hide it.
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
@@ -91,8 +94,12 @@ class Model:
     slope: float = 4.0
     centre: float = 0.0
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
+    def margins(self, words: Sequence[str], portion: int = 20_000) -> np.ndarray:
         """Signed distance of each word from the boundary; insults are positive."""
+        parts = [self._margins(words[i : i + portion]) for i in range(0, len(words), portion)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def _margins(self, words: Sequence[str]) -> np.ndarray:
         owner, value, weight = sequences(words)
         at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
         known = self.hashes[at] == value
@@ -162,17 +169,23 @@ def train(
     ``insults`` has the share of each word's documents that are toxic.
     The landmarks are insults at first. Each further round adds the harmless words that
     come closest to insults, and trains on the ``examples`` closest, so that the machine
-    learns what sets them apart.
+    learns what sets them apart. Of the insults, too, those nearest the boundary are trained
+    on. All words are looked at in each round; the others don't change the machine.
     """
     marks = list(insults)[:landmarks]
     closest = list(harmless)[:examples]
-    model = _fit(insults, closest, marks, ridge)
+    hardest = dict(islice(insults.items(), examples))
+    model = _fit(hardest, closest, marks, ridge)
     for _ in range(rounds - 1):
+        if len(insults) > examples:
+            known = list(insults)
+            order = np.argsort(model.margins(known), kind="stable")[:examples]
+            hardest = {known[i]: insults[known[i]] for i in order.tolist()}
         order = np.argsort(-model.margins(harmless), kind="stable")
         known = set(marks)
         marks += [harmless[i] for i in order[:landmarks].tolist() if harmless[i] not in known]
         closest = list(dict.fromkeys([*closest[: examples // 2], *(harmless[i] for i in order[:examples].tolist())]))
-        model = _fit(insults, closest, marks, ridge)
+        model = _fit(hardest, closest, marks, ridge)
     return model
 
 
@@ -223,23 +236,28 @@ def _evidence(toxic: Column, clean: Column, share: float) -> Column:
     return F.when(toxic > share * held, part(toxic, share) + part(clean, 1 - share)).otherwise(F.lit(0.0))
 
 
+def _picked(wanted: int, rows: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``rows``, by a hash of its text."""
+    return F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * wanted / max(rows, 1)) + 1
+
+
 def fit(
     labelled: DataFrame,
     column: str = "text",
     label: str = "toxic",
     chance: float = 1e-3,
-    insults: int = 1500,
-    harmless: int = 20_000,
-    documents: int = 4000,
+    documents: int = 20_000,
+    curve_documents: int = 4000,
 ) -> Model:
     """A model from documents with a 0/1 label; rows without one don't count.
 
-    Word counts cover all labelled documents. The machine is trained on at most
-    ``insults`` and ``harmless`` words and the curve is fitted on about ``documents``
-    documents. A word counts once for each different text that holds it, so that copies
-    of one document prove nothing.
+    The model is learned from about ``documents`` labelled documents at most, picked by a
+    hash of their text, and from all of their words; the curve is fitted on about
+    ``curve_documents`` of them. A word counts once for each different text that holds it,
+    so that copies of one document prove nothing.
     """
     rows = labelled.select(F.col(column).alias("text"), F.col(label).alias("toxic")).filter("toxic in (0, 1)")
+    rows = materialize(rows.filter(_picked(documents, rows.count())))
     count = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = count["n"], count["toxic"] or 0
     share = toxic / n if n else 0.0
@@ -255,16 +273,17 @@ def fit(
     surely = _evidence(F.col("toxic"), F.col("clean"), share)
     seen = counted.withColumn("evidence", surely).filter(F.col("evidence") >= -np.log(chance))
     clean = counted.filter((F.col("clean") > 0) & (surely < -np.log(chance))).select("word", F.col("clean").alias("n"))
-    listed = seen.filter(F.length("word") > 2).orderBy(F.desc("evidence"), "word").limit(insults).collect()
+    # a single character has no sequences to compare
+    listed = seen.filter(F.length("word") > 1).orderBy(F.desc("evidence"), "word").collect()
     bad = {r["word"]: r["toxic"] / (r["toxic"] + r["clean"]) for r in listed}
-    usual = [r["word"] for r in clean.orderBy(F.desc("n"), "word").limit(harmless // 10).collect()]
-    other = [r["word"] for r in clean.orderBy(F.xxhash64("word"), "word").limit(harmless).collect()]
-    good = list(dict.fromkeys(w for w in [*usual, *other] if w))[:harmless]
+    # the commonest words first, then the others in random order
+    found = [r["word"] for r in clean.filter("word <> ''").orderBy(F.desc("n"), "word").collect()]
+    mixed = np.random.default_rng(1).permutation(len(found[_USUAL:]))
+    good = found[:_USUAL] + [found[_USUAL + i] for i in mixed.tolist()]
     if not bad or not good:
         return Model(np.zeros(1, "u8"), np.zeros(1), 0.0, 1.0, float(-np.log(share / (1 - share))))
     model = train(bad, good)
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * documents / n) + 1
-    sample = rows.filter(part).select(worst_word(F.col("text"), model).alias("margin"), "toxic").toPandas()
+    sample = rows.filter(_picked(curve_documents, n)).select(worst_word(F.col("text"), model).alias("margin"), "toxic").toPandas()
     if sample["toxic"].nunique() == 2:
         model.slope, model.centre = curve(sample["margin"].to_numpy(), sample["toxic"].to_numpy("f8"))
     return model
