@@ -54,7 +54,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     columns = [c for c in quality.MEASURES if c not in ("n_lines", "n_cries")]
     documents = read(spark, folder, "documents").select("doc_id", "lang", "text")
     measured = materialize(quality.measure(documents).drop("text"))
-    steps = quality.certified_steps(measured.join(read(spark, folder, "labels"), "doc_id"))
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    steps = quality.certified_steps(measured.join(labels, "doc_id"))
     return quality.judge(measured, steps).select("doc_id", *columns, "base_failed", "kept")
 
 
@@ -192,20 +193,35 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Stages of a corpus pipeline: (spark, documents so far, folder) -> documents left.
+# Null texts count as empty, an empty table gives an empty one, repeated rows are treated
+# alike, and other columns are passed on unchanged, whatever their names.
+
+
+def _set_apart(documents: DataFrame, *used: str) -> DataFrame:
+    """``documents`` with all columns but ``used`` in one, so that none clashes with those an operator adds."""
+    return documents.select(*used, F.struct(*(c for c in documents.columns if c not in used)).alias("_others"))
+
+
+def _put_back(rows: DataFrame, documents: DataFrame, *used: str) -> DataFrame:
+    """``rows`` with the columns of ``documents``, undoing :func:`_set_apart`."""
+    return rows.select(*(F.col(c) if c in used else F.col("_others")[c].alias(c) for c in documents.columns))
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    measured = quality.measure(documents)
+    used = ("doc_id", "lang", "text")
+    measured = quality.measure(_set_apart(documents, *used))
     labels = read(spark, folder, "labels").select("doc_id", "quality")
-    labelled = measured.drop("text").join(broadcast_if_small(labels), "doc_id")
-    return quality.judge(measured, quality.certified_steps(labelled)).filter("kept").select(*documents.columns)
+    labelled = measured.drop("text", "_others").join(broadcast_if_small(labels), "doc_id")
+    kept = quality.judge(measured, quality.certified_steps(labelled)).filter("kept")
+    return _put_back(kept, documents, *used)
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that are more probably clean than toxic."""
-    scored = score_toxicity(documents, read(spark, folder, "labels").select("doc_id", "toxic"))
-    return scored.filter("toxicity < 0.5").select(*documents.columns)
+    used = ("doc_id", "text")
+    scored = score_toxicity(_set_apart(documents, *used), read(spark, folder, "labels"))
+    return _put_back(scored.filter("toxicity < 0.5"), documents, *used)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -215,10 +231,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data and disclosing words replaced."""
-    masked = privacy.sanitise(documents).withColumn("text", F.col("clean_text"))
-    return masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(
-        *documents.columns
-    )
+    used = ("doc_id", "text", "n_chars")
+    masked = privacy.sanitise(_set_apart(documents, *used)).withColumn("text", F.col("clean_text"))
+    counted = masked.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return _put_back(counted, documents, *used)
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

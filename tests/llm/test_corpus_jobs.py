@@ -8,9 +8,12 @@ from hashlib import sha256
 from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from calmzone.llm import bpe, extraction, jobs, spelling
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -40,9 +43,13 @@ ITEMS = [(1, ITEM), (2, " ".join(WORDS[5:25])), (2, "short item"), (None, " ".jo
 def tables(spark, tmp_path_factory):
     """Folders with filled and with empty tables; extra columns have names that results use."""
     folders = [str(tmp_path_factory.mktemp(name)) for name in ("filled", "none")]
-    documents = [(i, t, "clash", 7, 7) for i, t in enumerate(TEXTS)]
+    documents = [(i, t, "en", "web", len(t or ""), "clash", 7, 7, 7, 7.0, "clash") for i, t in enumerate(TEXTS)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, items string, rank long, n_words long"
+    schema += ", quality int, toxicity double, clean_text string"
     for folder, rows, items in zip(folders, (documents, []), (ITEMS, [])):
-        df = spark.createDataFrame(rows, "doc_id long, text string, items string, rank long, n_words long")
+        df = spark.createDataFrame(rows, schema)
+        labels = [(i, 1, int(i % 9 == 0), "de") for i, *_ in rows[::2]]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int, lang string").write.parquet(f"{folder}/labels.parquet")
         df.repartition(3).write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folders
@@ -141,3 +148,98 @@ def test_names_that_only_contain_a_marked_word_stay_in_the_article():
     assert extraction.main_text(page).split("\n") == [
         "Sharing files", "The notice period is long, as said.", "Other authors wrote about this, too.",
     ]
+
+
+def _found(spark, job, tables):
+    """Rows of a job by doc_id, one for each document, and none for empty tables."""
+    assert job(spark, tables[1]).count() == 0
+    rows = job(spark, tables[0]).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
+    return {r.doc_id: r for r in rows}
+
+
+def test_encoded_documents_have_the_ids_of_the_rank_file(spark, tables):
+    own = bpe.tokenizer(bpe.rank_file())
+    for i, r in _found(spark, jobs.encoded_documents, tables).items():
+        text = TEXTS[i] or ""
+        ids = own.encode_ordinary(text)
+        digests = [sha256(b).hexdigest() for b in (",".join(map(str, ids)).encode(), text.encode())]
+        assert tuple(r)[1:] == (len(ids), *digests)
+
+
+def test_quality_measures_are_counted_as_defined(spark, tables):
+    for i, r in _found(spark, jobs.quality_verdicts, tables).items():
+        text = TEXTS[i] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        often = Counter(runs)
+        repeated = {k + j for k, run in enumerate(runs) if often[run] > 1 for j in range(3)}
+        assert (r.n_words, r.word_chars) == (len(words), sum(map(len, words)))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+        assert not (r.kept and r.base_failed)
+
+
+def test_shards_hold_every_document_once_and_without_gaps(spark, tables):
+    places = defaultdict(list)
+    for i, r in _found(spark, jobs.sharded_documents, tables).items():
+        content = (TEXTS[i] or "").encode()
+        assert (r.size, r.text_crc32, r.law) == (len(content) + 16, crc32(content), "bytes")
+        places[r.shard].append(r.slot)
+    assert all(sorted(slots) == list(range(len(slots))) for slots in places.values()) and max(places) < 40
+
+
+def test_fingerprints_and_groups_equal_comparing_all_documents(spark, tables):
+    prints = []
+    for text in TEXTS:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        runs = [" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), seed=42) for run in runs]
+        prints.append(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+    group = list(range(len(TEXTS)))
+    for _ in TEXTS:  # enough passes for the longest chain
+        group = [min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 2) for a in prints]
+    found = _found(spark, jobs.near_duplicate_groups, tables)
+    assert {i: tuple(r)[1:] for i, r in found.items()} == {i: (f"{prints[i]:016x}", group[i]) for i in range(len(TEXTS))}
+
+
+def test_packed_pieces_hold_each_token_once(spark, tables):
+    from tokenizers import Tokenizer
+
+    named = Tokenizer.from_str(bpe.rank_file(name="byte_bpe_50k.json").decode())
+    ids = [[*named.encode(t or "", add_special_tokens=False).ids, 0] for t in TEXTS]
+    ends, filled = Counter(), defaultdict(list)
+    for r in sorted(jobs.packed_documents(spark, tables[0]).collect(), key=lambda r: (r.doc_id, r.start)):
+        assert (r.start, r.doc_tokens) == (ends[r.doc_id], len(ids[r.doc_id]))
+        ends[r.doc_id] += r.length
+        assert r.ids_crc32 == crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
+        filled[r.sequence_id].append((r.offset, r.length))
+    assert [ends[i] for i in range(len(TEXTS))] == list(map(len, ids))
+    for pieces in filled.values():
+        pieces.sort()
+        assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:k]) for k in range(len(pieces))]
+        assert sum(pieces[-1]) <= 1024
+    assert jobs.packed_documents(spark, tables[1]).count() == 0
+
+
+def test_toxicity_scores_hold_out_every_fifth_document(spark, tables):
+    for i, r in _found(spark, jobs.toxicity_scores, tables).items():
+        assert r.held_out == (crc32(str(i).encode()) % 5 == 0)
+        assert 0 <= r.score <= 1 and r.predicted == (r.score >= 0.5)
+
+
+def test_pipeline_stages_pass_on_other_columns(spark, tables):
+    for folder in tables:
+        documents = jobs.read(spark, folder, "documents")
+        rows = {r.doc_id: r for r in documents.collect()}
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, documents.union(documents), folder)
+            assert left.schema.simpleString() == documents.schema.simpleString()
+            for r in left.collect():
+                same = r.asDict() | {"text": None, "n_chars": None}
+                assert same == rows[r.doc_id].asDict() | {"text": None, "n_chars": None}
+    packed = corpus_pipeline.run(spark, tables[0])
+    assert "sequence_id" in packed.columns and 0 < packed.select("doc_id").distinct().count() <= len(TEXTS)
+    assert corpus_pipeline.run(spark, tables[1]).count() == 0

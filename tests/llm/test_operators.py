@@ -99,6 +99,17 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, scratch_dir):
     assert sorted(map(tuple, sharding.read_map(spark, f"{scratch_dir}/map").collect())) == list(enumerate(more))
 
 
+def test_a_stored_map_is_edited_for_the_load(spark, scratch_dir):
+    folder, load = f"{scratch_dir}/edited", {slot: (1 + slot % 7, 1) for slot in range(4000)} | {5: (9000, 1)}
+    sharding.store_map(spark, sharding.new_map({}, 4), folder, 1)
+    new = sharding.rebalance(spark, folder, load, 4)
+    held = [sum(load.get(slot, (0, 0))[0] for slot, s in enumerate(new) if s == shard) for shard in range(4)]
+    # one slot is above the mean; the other shards share the rest evenly
+    assert sorted(held)[3] == 9000 and sorted(held)[2] - min(held) < 0.03 * min(held)
+    assert [r.shard for r in sharding.read_map(spark, folder).orderBy("slot").collect()] == new
+    assert sharding.read_map(spark, folder, 1).count() == sharding.SLOTS
+
+
 def test_places_in_a_shard_have_no_gaps(documents):
     records = documents.select("doc_id", F.lit(1).alias("size"), sharding.slot_of("text", slots=4).alias("virtual_slot"))
     load = sharding.slot_load(records)
