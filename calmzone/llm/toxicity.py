@@ -94,7 +94,7 @@ class Model:
     slope: float = 4.0
     centre: float = 0.0
 
-    def margins(self, words: Sequence[str], portion: int = 20_000) -> np.ndarray:
+    def margins(self, words: Sequence[str], portion: int = 10_000) -> np.ndarray:
         """Signed distance of each word from the boundary; insults are positive."""
         parts = [self._margins(words[i : i + portion]) for i in range(0, len(words), portion)]
         return np.concatenate(parts) if parts else np.zeros(0)
@@ -246,18 +246,16 @@ def fit(
     column: str = "text",
     label: str = "toxic",
     chance: float = 1e-3,
-    documents: int = 20_000,
-    curve_documents: int = 4000,
+    documents: int = 4000,
 ) -> Model:
     """A model from documents with a 0/1 label; rows without one don't count.
 
-    The model is learned from about ``documents`` labelled documents at most, picked by a
-    hash of their text, and from all of their words; the curve is fitted on about
-    ``curve_documents`` of them. A word counts once for each different text that holds it,
+    Insults are looked for in all labelled documents. The harmless words are all those of
+    about ``documents`` labelled documents, picked by a hash of their text, and the curve is
+    fitted on the same documents. A word counts once for each different text that holds it,
     so that copies of one document prove nothing.
     """
     rows = labelled.select(F.col(column).alias("text"), F.col(label).alias("toxic")).filter("toxic in (0, 1)")
-    rows = materialize(rows.filter(_picked(documents, rows.count())))
     count = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = count["n"], count["toxic"] or 0
     share = toxic / n if n else 0.0
@@ -266,24 +264,25 @@ def fit(
         return Model(np.zeros(1, "u8"), np.zeros(1), 0.0, 1.0, float(centre))
     texts = rows.withColumn("copy", F.xxhash64("text")).dropDuplicates(["copy", "toxic"])
     counted = materialize(
-        texts.select("toxic", F.explode(F.array_distinct(_split(F.col("text")))).alias("word"))
+        texts.select("toxic", _picked(documents, n).alias("picked"), F.explode(F.array_distinct(_split(F.col("text")))).alias("word"))
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"), F.bool_or("picked").alias("picked"))
     )
     surely = _evidence(F.col("toxic"), F.col("clean"), share)
     seen = counted.withColumn("evidence", surely).filter(F.col("evidence") >= -np.log(chance))
-    clean = counted.filter((F.col("clean") > 0) & (surely < -np.log(chance))).select("word", F.col("clean").alias("n"))
+    usable = F.col("picked") & (F.col("clean") > 0) & (F.col("word") != "")
+    clean = counted.filter(usable & (surely < -np.log(chance))).select("word", F.col("clean").alias("n"))
     # a single character has no sequences to compare
     listed = seen.filter(F.length("word") > 1).orderBy(F.desc("evidence"), "word").collect()
     bad = {r["word"]: r["toxic"] / (r["toxic"] + r["clean"]) for r in listed}
     # the commonest words first, then the others in random order
-    found = [r["word"] for r in clean.filter("word <> ''").orderBy(F.desc("n"), "word").collect()]
+    found = clean.orderBy(F.desc("n"), "word").select("word").toArrow()["word"].to_pylist()
     mixed = np.random.default_rng(1).permutation(len(found[_USUAL:]))
     good = found[:_USUAL] + [found[_USUAL + i] for i in mixed.tolist()]
     if not bad or not good:
         return Model(np.zeros(1, "u8"), np.zeros(1), 0.0, 1.0, float(-np.log(share / (1 - share))))
     model = train(bad, good)
-    sample = rows.filter(_picked(curve_documents, n)).select(worst_word(F.col("text"), model).alias("margin"), "toxic").toPandas()
+    sample = rows.filter(_picked(documents, n)).select(worst_word(F.col("text"), model).alias("margin"), "toxic").toPandas()
     if sample["toxic"].nunique() == 2:
         model.slope, model.centre = curve(sample["margin"].to_numpy(), sample["toxic"].to_numpy("f8"))
     return model
