@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from calmzone.functions.rules import DEFAULT_RULES
 from calmzone.operators import entities as E
 from calmzone.plans import zoning_reports
 from calmzone.sources.tables import read_table
@@ -108,3 +109,16 @@ def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, scratch_dir, monkey
     assert held() == {1: 1, 2: 2, 3: 1, far: 2, 3 * far: 1}
     buckets.update(batch(), scratch_dir, 3, "id", _summaries)
     assert len(held()) == 5
+
+
+def test_picks_are_looked_up_in_segments_at_hand(spark):
+    """A road through the middle of UTM zone 32 and two clicks, invented for the test."""
+    x, y = 500_000.0, 5_300_000.0
+    segments = spark.createDataFrame(
+        [(7, 1, "Ring", "social", x, y, x, y + 200_000.0, x, y, x, y + 200_000.0)],
+        "fid long, id long, name string, justification string, sx1 double, sy1 double, sx2 double, sy2 double,"
+        " s_xmin double, s_ymin double, s_xmax double, s_ymax double",
+    )
+    clicks = spark.createDataFrame([(1, 9.0, 48.5), (2, 9.01, 48.5)], "pick_id long, lon double, lat double")
+    found = zoning_reports.look_up_picks(segments, clicks, DEFAULT_RULES).collect()
+    assert {r.pick_id: r.fid for r in found} == {1: 7, 2: None}
