@@ -4,8 +4,12 @@ Node, way and relation files are read as file streams. Every micro-batch is
 summarised per (kind, id) and merged into the snapshot: the highest version
 wins (with its changeset and ts), row counts add up, and the set of versions
 seen is united, so a late lower version never replaces a higher one and a
-repeated row only raises ``rows_seen``. A batch rewrites only those parts of the
-stored snapshot that hold its ids.
+repeated row only raises ``rows_seen``.
+
+Rewriting the snapshot for every batch would cost more with each one. So batches wait in a
+table of their own until they are as many as those already in the snapshot, and are then
+merged into it together; only those parts that hold their ids are rewritten. Readers merge
+the waiting ones on the way.
 """
 
 from __future__ import annotations
@@ -15,14 +19,18 @@ from pyspark.sql import functions as F
 
 from calmzone.sources.tables import SCHEMAS
 from calmzone.session import files_key, job_folder
-from calmzone.streaming import buckets
+from calmzone.streaming import buckets, snapshots
 
 STREAMS = (("node", "osm_nodes"), ("way", "osm_ways"), ("relation", "osm_relations"))
 SNAPSHOT_COLUMNS = ["kind", "id", "version", "changeset", "ts", "rows_seen", "versions_seen"]
 
 
-def entity_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
-    """The three entity tables as one stream of (kind, id, version, changeset, ts)."""
+def entity_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """The three entity tables as one stream of (kind, id, version, changeset, ts).
+
+    A batch takes up to ``max_files`` files of each table, by default one for each core.
+    """
+    max_files = max_files or max(spark.sparkContext.defaultParallelism, 1)
     parts = []
     for kind, table in STREAMS:
         s = (
@@ -65,18 +73,39 @@ def snapshot_view(snap: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_entities_stream(spark: SparkSession, base: str, out: str, available_now: bool = True):
+def _waiting(spark: SparkSession, out: str) -> tuple[int, list[int]]:
+    """The last batch merged into the snapshot (-1 if none), and those that came after it."""
+    last = snapshots.newest_epoch(spark, f"{out}/snapshot/state")
+    last = -1 if last is None else last
+    return last, [batch for batch in snapshots.committed_epochs(spark, f"{out}/arrived") if batch > last]
+
+
+def _arrived(spark: SparkSession, out: str, batches: list[int]) -> DataFrame:
+    return spark.read.parquet(*(snapshots.epoch_path(f"{out}/arrived", batch) for batch in batches))
+
+
+def merge_waiting(spark: SparkSession, out: str, always: bool = True) -> None:
+    """Merge the waiting batches into the snapshot, unless they are few and ``always`` is false."""
+    out = out.rstrip("/")
+    last, batches = _waiting(spark, out)
+    if batches and (always or len(batches) > last):
+        buckets.update(merge(None, _arrived(spark, out, batches)), f"{out}/snapshot", batches[-1], "id", merge)
+
+
+def run_latest_entities_stream(
+    spark: SparkSession, base: str, out: str, available_now: bool = True, max_files: int | None = None
+):
     """Start (or resume) the stream; returns the StreamingQuery.
 
-    ``out`` holds the checkpoint and the snapshot table.
+    ``out`` holds the checkpoint, the snapshot table and the batches that wait for it.
     """
-    table = f"{out.rstrip('/')}/snapshot"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        buckets.update(summarise(batch), table, batch_id, "id", merge)
+        snapshots.commit(summarise(batch), f"{out.rstrip('/')}/arrived", batch_id)
+        merge_waiting(spark, out, always=False)
 
     writer = (
-        entity_stream(spark, base)
+        entity_stream(spark, base, max_files)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{out.rstrip('/')}/checkpoint")
     )
@@ -85,7 +114,11 @@ def run_latest_entities_stream(spark: SparkSession, base: str, out: str, availab
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    snap = buckets.read(spark, f"{out.rstrip('/')}/snapshot")
+    out = out.rstrip("/")
+    snap = buckets.read(spark, f"{out}/snapshot")
+    _, batches = _waiting(spark, out)
+    if batches:
+        snap = merge(snap, _arrived(spark, out, batches))
     if snap is None:
         empty = spark.createDataFrame([], "kind string, id long, top struct<version:int,changeset:long,ts:timestamp>, rows_seen long, versions array<int>")
         return snapshot_view(empty)
@@ -102,4 +135,5 @@ def latest_entities_stream(spark: SparkSession, base: str) -> DataFrame:
     out = job_folder(spark, "latest-entities-stream", files_key(spark, base))
     query = run_latest_entities_stream(spark, base, out)
     query.awaitTermination()
+    merge_waiting(spark, out)
     return read_snapshot(spark, out)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from calmzone.functions.rules import DEFAULT_RULES
 from calmzone.operators import entities as E
 from calmzone.plans import zoning_reports
-from calmzone.sources.tables import read_table
+from calmzone.sources.tables import SCHEMAS, read_table
 from calmzone.streaming import buckets, snapshots
 from calmzone.streaming import entities as ES
 from calmzone.streaming import picks as PS
@@ -122,3 +122,26 @@ def test_picks_are_looked_up_in_segments_at_hand(spark):
     clicks = spark.createDataFrame([(1, 9.0, 48.5), (2, 9.01, 48.5)], "pick_id long, lon double, lat double")
     found = zoning_reports.look_up_picks(segments, clicks, DEFAULT_RULES).collect()
     assert {r.pick_id: r.fid for r in found} == {1: 7, 2: None}
+
+
+def test_snapshot_is_not_rewritten_for_every_batch(spark, scratch_dir):
+    tables = ["osm_nodes", "osm_ways", "osm_relations"]
+    live, out = f"{scratch_dir}/live", f"{scratch_dir}/job"
+    os.makedirs(live)
+    rows = {t: spark.createDataFrame([], SCHEMAS[t]) for t in tables}
+    columns = [f"cast({v} as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS["osm_nodes"] for v in [{"id": "id", "version": "n"}.get(f.name, "null")]]
+    for n in range(8):  # versions made up for the test, the highest in the middle
+        version = spark.range(3).selectExpr("id", f"{(n * 3) % 8} n").selectExpr(*columns)
+        version.coalesce(1).write.parquet(f"{scratch_dir}/a{n}/osm_nodes")
+        _arrive(scratch_dir, f"a{n}", "osm_nodes", live, f"osm_nodes-{n}.parquet")
+    for t in tables[1:]:
+        rows[t].coalesce(1).write.parquet(f"{scratch_dir}/b/{t}")
+        _arrive(scratch_dir, "b", t, live, f"{t}.parquet")
+    ES.run_latest_entities_stream(spark, live, out, max_files=1).awaitTermination()
+    assert len(snapshots.committed_epochs(spark, f"{out}/arrived")) == 8
+    assert len(snapshots.committed_epochs(spark, f"{out}/snapshot/state")) == 4
+    want = [("node", i, 7, 8, 8) for i in range(3)]
+    cols = ["kind", "id", "version", "rows_seen", "versions_seen"]
+    assert _rows(ES.read_snapshot(spark, out), cols) == want
+    ES.merge_waiting(spark, out)
+    assert _rows(ES.read_snapshot(spark, out), cols) == want
