@@ -25,3 +25,16 @@ def test_chords_inside_a_neighbouring_capsule_are_never_made(spark):
             at = [(r["reach"] * scale * math.cos(k * math.pi / 32), r["reach"] * scale * math.sin(k * math.pi / 32)) for k in range(65)]
             hidden = [any(inside(*at[k], s) and inside(*at[k + 1], s) for s in only) for k in range(64)]
             assert [bool(r["hidden"] >> k & 1) for k in range(64)] == hidden
+
+
+def test_only_edges_in_covered_cells_are_left_out(spark):
+    cover = spark.createDataFrame([(cx, cy) for cx in range(-9, 1) for cy in (-1, 0)], "cx long, cy long")
+    edges = [(-850.0, -50.0, -750.0, 50.0), (-50.0, 10.0, 50.0, 20.0), (50.0, 50.0, 150.0, 50.0), (-870.0, 90.0, -860.0, 110.0), (5000.0, 0.0, 5001.0, 1.0)]
+    outline = spark.createDataFrame(edges, "bx1 double, by1 double, bx2 double, by2 double")
+    assert sorted(map(tuple, regions._outside_cover(outline, cover).collect())) == sorted(edges[2:])
+
+
+def test_gaps_between_cuts(spark):
+    cuts = F.expr("array(struct(0.0D t0, 0.0D t1), struct(0.2D t0, 0.6D t1), struct(0.3D t0, 0.4D t1), struct(0.7D t0, 1.0D t1))")
+    found = spark.range(1).select(F.inline(regions._uncovered(cuts))).collect()
+    assert [tuple(r) for r in found] == [(0.0, 0.2), (0.6, 0.7)]
